@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casepanel.operators import cleanse, labels, panel, rollups
+from casepanel.operators import approx, cleanse, labels, panel, rollups, validation
 from casepanel.plans.context import ReportContext
 from casepanel.sources import reports as report_sources
 
@@ -208,3 +208,43 @@ def extract_county(spark: SparkSession, root: str) -> DataFrame:
             F.max("recordDate").alias("last_date"),
         )
     )
+
+
+def duplicate_report_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Report lines repeated within one file."""
+    return validation.duplicate_report_lines(ReportContext(spark, root).lines)
+
+
+def report_file_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Per report file: date, line counts, rejections, locations and lateness."""
+    return validation.report_file_inventory(ReportContext(spark, root).classified)
+
+
+def late_file_report(spark: SparkSession, root: str, max_days: int = 2) -> DataFrame:
+    """Report files written more than ``max_days`` after their report date."""
+    return validation.late_file_report(ReportContext(spark, root).classified, max_days)
+
+
+def state_and_county_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Locations and dates summing both whole-state and county lines."""
+    return validation.state_and_county_overlap(ReportContext(spark, root).kept)
+
+
+def alias_merged_locations(spark: SparkSession, root: str) -> DataFrame:
+    """Locations whose lines use several country spellings."""
+    return validation.alias_merged_locations(ReportContext(spark, root).kept)
+
+
+def approx_locations_per_date(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated reporting locations per report date."""
+    return approx.approx_locations_per_date(ReportContext(spark, root).kept)
+
+
+def approx_new_case_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated quantiles of daily new confirmed cases per report date."""
+    return approx.approx_new_case_quantiles(ReportContext(spark, root).rows)
+
+
+def approx_counties_per_state(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct counties and cities per state."""
+    return approx.approx_counties_per_state(ReportContext(spark, root).kept)
