@@ -10,6 +10,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from casepanel.operators import cleanse, panel
+from casepanel.session import work_dir
 from casepanel.sources.reports import read_report_tables, read_table
 
 
@@ -42,17 +43,29 @@ class ReportContext:
     def sums(self) -> DataFrame:
         return panel.sum_by_location_day(self.clean)
 
+    @cached_property
+    def stable_sums(self) -> DataFrame:
+        """The sparse sums written once as a parquet table in the shared checkpoint folder.
+
+        Jobs that need the report dates read the sums twice (once for the dates, once for
+        the panel); writing them computes them once from the lines and cuts the lineage,
+        so a lost executor re-reads the table instead of rescanning the input.
+        """
+        path = work_dir(self.spark, "sums")
+        self.sums.write.parquet(path)
+        return self.spark.read.parquet(path)
+
     @cached_property
     def dates(self) -> list[dt.date]:
-        return panel.report_dates(self.clean)
+        return panel.report_dates(self.stable_sums)
 
     @cached_property
     def rows(self) -> DataFrame:
-        return panel.panel_rows(self.sums, self.dates)
+        return panel.panel_rows(self.stable_sums, self.dates)
 
     @cached_property
     def summary(self) -> DataFrame:
-        return panel.location_summary(self.sums, self.dates)
+        return panel.location_summary(self.stable_sums, self.dates)
 
     @cached_property
     def deltas(self) -> DataFrame:

@@ -73,7 +73,7 @@ def changed_documents(spark: SparkSession, root: str) -> DataFrame:
 def stale_index_documents(spark: SparkSession, root: str) -> DataFrame:
     """Earlier index documents that this run does not replace, with the reason."""
     ctx = ReportContext(spark, root)
-    return documents.stale_index_documents(ctx.table("index_documents"), ctx.sums, ctx.dates)
+    return documents.stale_index_documents(ctx.table("index_documents"), ctx.stable_sums, ctx.dates)
 
 
 def document_id_collisions(spark: SparkSession, root: str) -> DataFrame:
