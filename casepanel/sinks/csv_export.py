@@ -80,6 +80,15 @@ def write_deltas_csv(deltas: DataFrame, path: str, num_files: int | None = 1) ->
 
 
 def read_exported_deltas(spark: SparkSession, path: str, keep_id: bool = False) -> DataFrame:
-    """Every exported row of all part files in ``path``, typed; ``id`` dropped unless asked."""
-    df = spark.read.schema(EXPORT_SCHEMA).options(**_CSV_OPTIONS).csv(path)
+    """Every exported row of all part files in ``path``, typed; ``id`` dropped unless asked.
+
+    The export holds no nulls, so no text is read as null: an empty quoted value reads
+    back as the empty string it was.
+    """
+    df = (
+        spark.read.schema(EXPORT_SCHEMA)
+        .options(**_CSV_OPTIONS)
+        .option("nullValue", "\u0000")
+        .csv(path)
+    )
     return df if keep_id else df.drop("id")
