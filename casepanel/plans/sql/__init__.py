@@ -13,6 +13,11 @@ _HERE = Path(__file__).parent
 _MARKER = "-- from: "
 
 
+def with_common(common: str, body: str) -> str:
+    """``body`` selecting from the common table expressions of ``<common>.sql``."""
+    return (_HERE / f"{common}.sql").read_text() + body
+
+
 def job_sql(name: str) -> str:
     """The full SQL text for job ``name``."""
     body = (_HERE / f"{name}.sql").read_text()
