@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casepanel.operators import feed, validation
 from casepanel.sources.census import conform_census
+from casepanel.sources.feed import as_text
 from casepanel.sources.reports import read_table
 
 
@@ -16,6 +17,11 @@ def _typed(spark: SparkSession, root: str) -> DataFrame:
     return feed.type_dashboard_feed(read_table(spark, root, "dashboard_feed"))
 
 
+def scan_dashboard_feed(spark: SparkSession, root: str) -> DataFrame:
+    """The feed with every field as text, in feed column order."""
+    return as_text(read_table(spark, root, "dashboard_feed"))
+
+
 def type_dashboard_feed(spark: SparkSession, root: str) -> DataFrame:
     """The feed's text fields typed, with month and Sunday-week buckets."""
     return _typed(spark, root)
