@@ -96,8 +96,13 @@ def _map_literal(table: dict[str, str]) -> Column:
 
 
 def lookup(table: dict[str, str], value: Column) -> Column:
-    """The table's value for ``value`` if it is a key, else ``value`` unchanged (null stays null)."""
-    return F.coalesce(F.try_element_at(_map_literal(table), value), value)
+    """The table's value for ``value`` if it is a key, else ``value`` unchanged (null stays null).
+
+    The membership test is a hash-set probe, so the map is searched only for aliases.
+    """
+    return F.when(
+        is_alias(table, value), F.try_element_at(_map_literal(table), value)
+    ).otherwise(value)
 
 
 def is_alias(table: dict[str, str], value: Column) -> Column:

@@ -31,13 +31,16 @@ def distinct_locations(sums: DataFrame) -> DataFrame:
     )
 
 
-def distinct_dates(sums: DataFrame, kept: DataFrame) -> DataFrame:
-    """Each report date with kept lines: its line count, reporting locations and files."""
-    per_date = sums.groupBy("recordDate").agg(
-        F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("locations")
+def distinct_dates(kept: DataFrame) -> DataFrame:
+    """Each report date with kept lines: its line count, reporting locations and files.
+
+    One pass over the kept lines; the distinct counts are planned as one aggregation.
+    """
+    return kept.groupBy("recordDate").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct(F.struct("state", "country")).alias("locations"),
+        F.count_distinct("source_file").alias("files"),
     )
-    files = kept.groupBy("recordDate").agg(F.count_distinct("source_file").alias("files"))
-    return per_date.join(files, "recordDate").select("recordDate", "lines", "locations", "files")
 
 
 def country_daily_totals(rows: DataFrame) -> DataFrame:

@@ -116,33 +116,22 @@ def alias_merged_locations(kept: DataFrame) -> DataFrame:
     """Locations whose lines use two or more country spellings, with the spellings, the
     line count and the number of report dates on which several spellings occur.
 
-    The spellings of one location are bounded by the alias table, so collecting them per
-    location stays small.
+    One pass: spellings are collected per location and date, then per location. The
+    spellings of one location are bounded by the alias table, so the sets stay small.
     """
-    per_date = kept.groupBy("state", "country", "recordDate", "country_region").agg(
-        F.count(F.lit(1)).alias("lines")
+    per_day = kept.groupBy("state", "country", "recordDate").agg(
+        F.collect_set("country_region").alias("day_spellings"),
+        F.count(F.lit(1)).alias("lines"),
     )
-    per_location = per_date.groupBy("state", "country").agg(
-        F.sort_array(F.collect_set("country_region")).alias("spellings"),
+    per_location = per_day.groupBy("state", "country").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("day_spellings")))).alias(
+            "spellings"
+        ),
         F.sum("lines").alias("lines"),
+        F.count_if(F.size("day_spellings") >= 2).alias("dates_with_several"),
     )
-    several = (
-        per_date.groupBy("state", "country", "recordDate")
-        .agg(F.count("country_region").alias("n"))
-        .where(F.col("n") >= 2)
-        .groupBy("state", "country")
-        .agg(F.count(F.lit(1)).alias("dates_with_several"))
-    )
-    return (
-        per_location.where(F.size("spellings") >= 2)
-        .join(several, ["state", "country"], "left")
-        .select(
-            "state",
-            "country",
-            "spellings",
-            "lines",
-            F.coalesce("dates_with_several", F.lit(0).cast("bigint")).alias("dates_with_several"),
-        )
+    return per_location.where(F.size("spellings") >= 2).select(
+        "state", "country", "spellings", "lines", "dates_with_several"
     )
 
 

@@ -59,8 +59,7 @@ def distinct_locations(spark: SparkSession, root: str) -> DataFrame:
 
 def distinct_dates(spark: SparkSession, root: str) -> DataFrame:
     """Report dates with kept lines, their line, location and file counts."""
-    ctx = ReportContext(spark, root)
-    return rollups.distinct_dates(ctx.sums, ctx.kept)
+    return rollups.distinct_dates(ReportContext(spark, root).kept)
 
 
 def default_coordinates(spark: SparkSession, root: str) -> DataFrame:

@@ -55,9 +55,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-# Columns whose hash spreads report lines evenly: every line of one file or one location
-# differs in at least one of them, so no single file or place lands in one partition.
-SPREAD_KEYS = ["source_file", "province_state", "country_region", "last_update"]
+# Columns whose hash spreads report lines evenly: lines of one file differ in their place
+# and lines of one place differ in their file, so neither a large file nor a large place
+# lands in one partition. Only columns every cleaning job reads, so that column pruning
+# still removes the others before the shuffle.
+SPREAD_KEYS = ["source_file", "province_state", "country_region"]
 
 
 def spread_input(df: DataFrame, keys: list[str]) -> DataFrame:
