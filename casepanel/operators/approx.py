@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 # Relative standard deviation of the distinct-count sketches (1%; results within 5%).
 DISTINCT_RSD = 0.01
-# Accuracy of the quantile sketches: rank error at most 1/accuracy of the group size.
-QUANTILE_ACCURACY = 10000
+# Accuracy of the quantile sketches: rank error at most 1/accuracy (0.1%) of the group
+# size, well inside the 1% the report promises.
+QUANTILE_ACCURACY = 1000
 
 
 def approx_locations_per_date(kept: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ wrote, read back, so the result reflects the files rather than a recomputation.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from casepanel.operators import documents, ranking
 from casepanel.operators.documents import DOCUMENT_FIELDS
