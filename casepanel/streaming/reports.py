@@ -8,7 +8,8 @@ in the given folder, so a restart resumes exactly after the last committed batch
 Output is written idempotently: each micro-batch writes the rows it changed to
 ``<out>/epoch=<batch id>`` with overwrite, so a batch replayed after a failure rewrites
 the same folder instead of adding to it. The current table is, per key, the row of the
-latest epoch (:func:`current_rows`). Late files simply update the sums of their date.
+latest epoch (:func:`current_rows`); :func:`compact` folds the epochs written so far into
+one base table so reads stay cheap. Late files simply update the sums of their date.
 
 With a lateness bound (:func:`start_finalized_sums`), the stream instead uses a watermark on
 the report date: a date's sums are emitted once, when the watermark passes it, and lines of
@@ -17,6 +18,7 @@ files older than the bound are dropped from the running totals.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -81,9 +83,7 @@ def daily_sums(lines: DataFrame) -> DataFrame:
 
 def _epoch_writer(out: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.withColumn("epoch", F.lit(epoch_id).cast("bigint")).write.mode("overwrite").parquet(
-            f"{out.rstrip('/')}/epoch={epoch_id}"
-        )
+        batch.write.mode("overwrite").parquet(f"{out.rstrip('/')}/epoch={epoch_id}")
 
     return write
 
@@ -126,14 +126,70 @@ def start_daily_sums(
     return [sums_query, quarantine_query]
 
 
+def _latest_base(spark: SparkSession, compacted: str) -> int | None:
+    try:
+        row = spark.read.parquet(compacted).select(F.max("upto")).first()
+    except AnalysisException:
+        return None
+    return row[0] if row else None
+
+
 def current_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The current contents of an epoch-versioned output: per key, the latest epoch's row."""
+    """The current contents of an epoch-versioned output: per key, the latest epoch's row.
+
+    When :func:`compact` has folded the epochs up to some batch into a base table, only
+    that base and the later epoch folders are read (the older ones are pruned by their
+    partition value).
+    """
     versions = spark.read.parquet(path)
+    base_upto = _latest_base(spark, f"{path}_compacted")
+    if base_upto is not None:
+        base = (
+            spark.read.parquet(f"{path}_compacted/upto={base_upto}")
+            .withColumn("epoch", F.lit(base_upto).cast(versions.schema["epoch"].dataType))
+            .select(*versions.columns)
+        )
+        versions = versions.where(F.col("epoch") > base_upto).unionByName(base)
     values = [c for c in versions.columns if c not in keys and c != "epoch"]
     latest = versions.groupBy(*keys).agg(F.max_by(F.struct(*values), "epoch").alias("row"))
     return latest.select(*keys, *[F.col(f"row.{c}").alias(c) for c in values])
 
 
+def compact(spark: SparkSession, path: str, keys: list[str]) -> int | None:
+    """Fold every epoch written so far under ``path`` into one base table
+    ``<path>_compacted/upto=<last epoch>``; returns that epoch (None if nothing was written).
+
+    Safe to run while the stream keeps writing: later epochs are read on top of the base.
+    Nothing is deleted; older folders are simply no longer read.
+    """
+    try:
+        last = spark.read.parquet(path).select(F.max("epoch")).first()[0]
+    except AnalysisException:
+        return None
+    if last is None or last == _latest_base(spark, f"{path}_compacted"):
+        return last
+    snapshot = spark.read.parquet(path).where(F.col("epoch") <= last)
+    values = [c for c in snapshot.columns if c not in keys and c != "epoch"]
+    base_upto = _latest_base(spark, f"{path}_compacted")
+    if base_upto is not None:
+        base = spark.read.parquet(f"{path}_compacted/upto={base_upto}").withColumn(
+            "epoch", F.lit(base_upto).cast(snapshot.schema["epoch"].dataType)
+        )
+        snapshot = snapshot.where(F.col("epoch") > base_upto).unionByName(
+            base.select(*snapshot.columns)
+        )
+    folded = snapshot.groupBy(*keys).agg(F.max_by(F.struct(*values), "epoch").alias("row"))
+    folded.select(*keys, *[F.col(f"row.{c}").alias(c) for c in values]).write.parquet(
+        f"{path}_compacted/upto={last}"
+    )
+    return last
+
+
+def compact_sums(spark: SparkSession, out: str) -> int | None:
+    """Compact the sums written by :func:`start_daily_sums`."""
+    return compact(spark, f"{out.rstrip('/')}/sums", SUM_KEY)
+
+
 def current_sums(spark: SparkSession, out: str) -> DataFrame:
     """Current per-location, per-date sums maintained by :func:`start_daily_sums`."""
     return current_rows(spark, f"{out.rstrip('/')}/sums", SUM_KEY).select(

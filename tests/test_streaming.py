@@ -32,6 +32,9 @@ def test_restarts_lose_and_repeat_nothing(spark, scratch):
         spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{landing}/wave-{k}")
         for q in streams.start_daily_sums(spark, f"{landing}/*", out, ckpt):
             q.awaitTermination()
+        if k == 1:
+            # Fold the first batches into a base table; later batches are read on top.
+            assert streams.compact_sums(spark, out) is not None
     all_lines = spark.createDataFrame([r for rows in WAVES for r in rows], SCHEMA)
     batch = panel.sum_by_location_day(cleanse.clean_reports(cleanse.classify_lines(all_lines)))
     got = streams.current_sums(spark, out)
