@@ -96,6 +96,28 @@ def filter_missing_state(lines: DataFrame, complement: bool = False) -> DataFram
     )
 
 
+def split_state_parts(province_state: Column) -> tuple[Column, Column]:
+    """Candidate city and state of a label split on every bare comma (untrimmed); the
+    second is null when there is no comma."""
+    parts = F.split(province_state, ",", -1)
+    return F.get(parts, 0), F.get(parts, 1)
+
+
+def strip_state_annotation(state: Column) -> Column:
+    """``state`` with every `` (From Diamond Princess)`` removed (null stays null)."""
+    return F.replace(state, F.lit(" (From Diamond Princess)"), F.lit(""))
+
+
+def pick_state(first: Column, second: Column) -> Column:
+    """The second part when there is one, else the first."""
+    return F.coalesce(second, first)
+
+
+def backfill_state(state: Column, country: Column) -> Column:
+    """A missing state filled with the row's country."""
+    return F.coalesce(state, country)
+
+
 def notebook_clean_reports(lines: DataFrame) -> DataFrame:
     """The exploratory cleaning: file stem as ``UpdatedDate``, canonical ``Country`` and a
     ``NewState`` for every line.
@@ -104,13 +126,14 @@ def notebook_clean_reports(lines: DataFrame) -> DataFrame:
     with every `` (From Diamond Princess)`` removed) when there is one, else the whole
     value, else the country. Coordinates are dropped; nothing is rejected.
     """
-    parts = F.split(F.col("province_state"), ",", -1)
-    second = F.replace(F.get(parts, 1), F.lit(" (From Diamond Princess)"), F.lit(""))
+    first, second = split_state_parts(F.col("province_state"))
     country = normalize_country(F.col("country_region"))
     return lines.select(
         file_stem(F.col("source_file")).alias("UpdatedDate"),
         country.alias("Country"),
-        F.coalesce(second, F.col("province_state"), country).alias("NewState"),
+        backfill_state(pick_state(first, strip_state_annotation(second)), country).alias(
+            "NewState"
+        ),
         F.col("last_update").alias("LastUpdateTimestamp"),
         F.col("confirmed").alias("Confirmed"),
         F.col("deaths").alias("Deaths"),
