@@ -8,6 +8,7 @@ nulls only that field.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -71,8 +72,13 @@ def spread_input(df: DataFrame, keys: list[str]) -> DataFrame:
     unchanged (no shuffle). The hash partitioning is deterministic, so a recomputed
     partition after a lost executor holds the same rows.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except (AttributeError, NotImplementedError, PySparkNotImplementedError):
+        # Remote (Spark Connect) sessions expose no partition counts; read as split.
+        return df
+    if splits >= parallelism:
         return df
     return df.repartition(parallelism, *keys)
 
