@@ -30,7 +30,8 @@ def report_date_from_path(path: Column) -> Column:
     # Built from the digits rather than parsed with a pattern: much cheaper per line, and
     # try_make_timestamp_ntz gives null for a day that does not exist.
     day = F.try_make_timestamp_ntz(digits(7, 4), digits(1, 2), digits(4, 2), F.lit(0), F.lit(0), F.lit(0))
-    return F.when(name.rlike(REPORT_FILE_NAME), day.cast("date"))
+    # Year 0 names no calendar date (and cannot be represented outside the JVM).
+    return F.when(name.rlike(REPORT_FILE_NAME) & (digits(7, 4) >= 1), day.cast("date"))
 
 
 def week_start(day: Column) -> Column:

@@ -36,7 +36,9 @@ def row_id(*cols: str | Column) -> Column:
 
 def feed_date(text: Column) -> Column:
     """A ``yyyy-MM-dd`` feed date; null when empty or not a real day."""
-    return F.when(text.rlike(FEED_DATE), F.try_to_date(text, "yyyy-MM-dd"))
+    return F.when(
+        text.rlike(FEED_DATE) & (F.substring(text, 1, 4) != "0000"), F.try_to_date(text, "yyyy-MM-dd")
+    )
 
 
 def feed_integer(text: Column) -> Column:

@@ -51,6 +51,7 @@ FILES = [
     ("03-14-2020.csv", dt.date(2020, 3, 14), "03-14-2020"),
     ("a/b/README", None, "README"),
     ("a/b/x.tar.gz", None, "x.tar"),
+    ("a/01-01-0000.csv", None, "01-01-0000"),
 ]
 
 
@@ -96,7 +97,7 @@ def test_leading_decimal(spark, text, value):
 @pytest.mark.parametrize(
     "text,value",
     [("2020-02-29", dt.date(2020, 2, 29)), ("2020-02-30", None), ("14/03/2020", None),
-     ("yesterday", None), ("", None), ("2020-3-1", None)],
+     ("yesterday", None), ("", None), ("2020-3-1", None), ("0000-01-01", None)],
 )
 def test_feed_date(spark, text, value):
     row = spark.createDataFrame([(text,)], "t string").select(feed_date(F.col("t")).alias("v")).first()
