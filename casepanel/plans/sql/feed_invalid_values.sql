@@ -1,5 +1,6 @@
 SELECT date, country_or_region, province_or_state, 'date' AS field, date AS value FROM dashboard_feed
-WHERE NOT regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') OR try_strptime(date, '%Y-%m-%d') IS NULL
+WHERE NOT regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') OR substr(date, 1, 4) = '0000'
+   OR try_strptime(date, '%Y-%m-%d') IS NULL
 UNION ALL
 SELECT date, country_or_region, province_or_state, 'latitude', latitude FROM dashboard_feed
 WHERE NOT regexp_full_match(latitude, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')

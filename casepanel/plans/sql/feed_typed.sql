@@ -3,7 +3,7 @@
 -- where blank means 0 and anything but an integer means null.
 WITH typed_base AS (
     SELECT
-        CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+        CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND substr(date, 1, 4) <> '0000'
              THEN try_strptime(date, '%Y-%m-%d')::DATE END AS date,
         country_or_region AS countryOrRegion,
         province_or_state AS provinceOrState,

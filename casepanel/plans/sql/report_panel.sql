@@ -88,6 +88,7 @@ parsed AS (
     SELECT l.*,
         regexp_extract(source_file, '[^/]*$') AS file_name,
         CASE WHEN regexp_full_match(regexp_extract(source_file, '[^/]*$'), '[0-9]{2}-[0-9]{2}-[0-9]{4}[.]csv')
+                  AND substr(regexp_extract(source_file, '[^/]*$'), 7, 4) <> '0000'
              THEN try_strptime(substr(regexp_extract(source_file, '[^/]*$'), 1, 10), '%m-%d-%Y')::DATE
         END AS recordDate,
         CASE WHEN province_state IS NULL AND country_region IS NULL THEN 1
