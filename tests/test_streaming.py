@@ -44,3 +44,22 @@ def test_restarts_lose_and_repeat_nothing(spark, scratch):
     assert sorted(r.reason for r in quarantine.collect()) == ["bad_file_name", "bad_locality"]
     deltas = streams.current_deltas(spark, out)
     assert deltas.count() == 3 * 4
+
+
+def test_lateness_bound_finalizes_and_drops_late_files(spark, scratch):
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    days = [dt.date(2020, 3, d) for d in range(1, 11)]
+    on_time = [
+        [line(f"r/{d:%m-%d-%Y}.csv", "Hubei", "China", 10 * d.day)] for d in days
+    ]
+    # A file for 1 March arriving after 10 March: beyond a 2-day bound, so ignored.
+    late = [line("r/03-01-2020.csv", "Hubei", "China", 1000)]
+    for k, rows in enumerate([*on_time, late]):
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{landing}/wave-{k:03d}")
+        streams.start_finalized_sums(spark, f"{landing}/*", out, ckpt, lateness_days=2).awaitTermination()
+    final = {r.recordDate: r.confirmed for r in spark.read.parquet(f"{out}/finalized").collect()}
+    # Dates at least the bound behind the newest date are final, with on-time lines only.
+    assert final and max(final) <= days[-1] - dt.timedelta(days=2)
+    assert all(final[d] == 10 * d.day for d in final)
+    deltas = streams.finalized_deltas(spark, out)
+    assert {r.newConfirmed for r in deltas.collect()} <= {10}
