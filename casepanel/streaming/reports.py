@@ -126,6 +126,71 @@ def start_daily_sums(
     return [sums_query, quarantine_query]
 
 
+def _deltas_writer(out: str):
+    base = out.rstrip("/")
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.write.mode("overwrite").parquet(f"{base}/sums/epoch={epoch_id}")
+        sums = current_rows(spark, f"{base}/sums", SUM_KEY).select(*SUM_KEY, *panel.COUNTS, "lines")
+        dates = panel.report_dates(sums)
+        try:
+            known = set(
+                r[0]
+                for r in spark.read.parquet(f"{base}/panel_dates")
+                .where(F.col("epoch") < epoch_id)
+                .groupBy("epoch")
+                .agg(F.collect_list("recordDate").alias("d"))
+                .orderBy(F.desc("epoch"))
+                .limit(1)
+                .select(F.explode("d"))
+                .collect()
+            )
+        except AnalysisException:
+            known = set()
+        if set(dates) == known:
+            # Only the locations this batch touched change: their totals on the dates
+            # they reported and the changes on the following dates.
+            touched = batch.select("state", "country").distinct()
+            sums = sums.join(touched, ["state", "country"], "left_semi")
+        rows = panel.daily_deltas(panel.panel_rows(sums, dates))
+        rows.write.mode("overwrite").parquet(f"{base}/deltas/epoch={epoch_id}")
+        spark.createDataFrame([(d,) for d in dates], "recordDate date").write.mode(
+            "overwrite"
+        ).parquet(f"{base}/panel_dates/epoch={epoch_id}")
+
+    return write
+
+
+def start_daily_deltas(
+    spark: SparkSession,
+    landing: str,
+    out: str,
+    checkpoint: str,
+    fmt: str = "parquet",
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Start a stream that keeps the delta panel current as files arrive.
+
+    Each micro-batch updates the sums, then rewrites the panel rows of the locations it
+    touched (a late file changes its date's totals and the next date's changes); a batch
+    that brings a new report date rewrites every location, which all gain a row. Outputs
+    are written per epoch with overwrite, so a replayed batch rewrites the same folders.
+    Read the panel with :func:`current_deltas`.
+    """
+    lines = read_report_stream(spark, landing, fmt, max_files_per_trigger)
+    writer = (
+        daily_sums(lines)
+        .writeStream.outputMode("update")
+        .foreachBatch(_deltas_writer(out))
+        .option("checkpointLocation", f"{checkpoint.rstrip('/')}/deltas")
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def _latest_base(spark: SparkSession, compacted: str) -> int | None:
     try:
         row = spark.read.parquet(compacted).select(F.max("upto")).first()
@@ -198,10 +263,11 @@ def current_sums(spark: SparkSession, out: str) -> DataFrame:
 
 
 def current_deltas(spark: SparkSession, out: str) -> DataFrame:
-    """The delta panel over the current sums: a late file changes its date's totals and the
-    next date's changes, a new date adds a row for every location."""
-    sums = current_sums(spark, out)
-    return panel.daily_deltas(panel.panel_rows(sums, panel.report_dates(sums)))
+    """The delta panel maintained by :func:`start_daily_deltas`."""
+    keys = ["state", "country", "recordDate"]
+    return current_rows(spark, f"{out.rstrip('/')}/deltas", keys).select(
+        *keys, *panel.COUNTS, "id", *panel.NEW.values()
+    )
 
 
 def latest_totals(sums: DataFrame) -> DataFrame:

@@ -42,8 +42,19 @@ def test_restarts_lose_and_repeat_nothing(spark, scratch):
     assert {r.state for r in got.collect()} == {"Washington", "UK", "Hubei"}
     quarantine = spark.read.parquet(f"{out}/quarantine")
     assert sorted(r.reason for r in quarantine.collect()) == ["bad_file_name", "bad_locality"]
-    deltas = streams.current_deltas(spark, out)
-    assert deltas.count() == 3 * 4
+
+
+def test_incremental_deltas_equal_batch(spark, scratch):
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    for k, rows in enumerate(WAVES):
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{landing}/wave-{k}")
+        streams.start_daily_deltas(spark, f"{landing}/*", out, ckpt).awaitTermination()
+    all_lines = spark.createDataFrame([r for rows in WAVES for r in rows], SCHEMA)
+    sums = panel.sum_by_location_day(cleanse.clean_reports(cleanse.classify_lines(all_lines)))
+    batch = panel.daily_deltas(panel.panel_rows(sums, panel.report_dates(sums)))
+    got = streams.current_deltas(spark, out)
+    assert got.count() == 3 * 4
+    assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
 
 
 def test_lateness_bound_finalizes_and_drops_late_files(spark, scratch):
