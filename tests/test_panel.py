@@ -11,7 +11,7 @@ from casepanel.operators import cleanse, panel
 from casepanel.plans.context import ReportContext
 from casepanel.sources.reports import read_report_csv
 
-# Three report files in both layouts; the 24th has no file.
+# Three report files in both layouts, made up for the test; the 24th has no file.
 FILES = {
     "01-22-2020.csv": (
         "Province/State,Country/Region,Last Update,Confirmed,Deaths,Recovered\n"

@@ -8,6 +8,7 @@ from casepanel.functions.places import with_location
 
 NA = "None Available"
 
+# Label pairs made up for the test, one per rule branch plus awkward spellings.
 CASES = [
     # province_state, country_region, state, country, county, reason
     (None, None, NA, NA, NA, None),

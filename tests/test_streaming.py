@@ -16,6 +16,7 @@ def line(file, ps, cr, confirmed, deaths=None):
     return (file, ps, cr, "3/1/20 10:00", confirmed, deaths, None, None, None, T0)
 
 
+# Report lines made up for the test, arriving in three waves.
 WAVES = [
     [line("r/03-01-2020.csv", "King County, WA", "US", 1), line("r/03-01-2020.csv", "King County, WA", "US", 1),
      line("r/03-02-2020.csv", None, "UK", 2)],

@@ -13,6 +13,7 @@ from casepanel.functions.values import feed_date, feed_integer, leading_decimal
 
 AS_OF = dt.datetime(2022, 1, 1)
 
+# Last-update texts made up for the test, valid and broken.
 TIMESTAMPS = [
     ("1/23/20 17:00", dt.datetime(2020, 1, 23, 17, 0), True),
     ("1/1/99 0:0", dt.datetime(2099, 1, 1, 0, 0), True),
