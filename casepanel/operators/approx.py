@@ -13,13 +13,22 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 1000
 
 
-def approx_locations_per_date(kept: DataFrame) -> DataFrame:
-    """Per report date: exact line count and an estimate of the reporting locations."""
-    return kept.groupBy("recordDate").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.approx_count_distinct(F.struct("state", "country"), DISTINCT_RSD).alias(
-            "approx_locations"
-        ),
+def approx_locations_per_date(classified: DataFrame) -> DataFrame:
+    """Per report date: exact count of kept lines and an estimate of the reporting locations.
+
+    Kept lines are selected inside the aggregates (rejected ones give null, which the
+    sketch ignores), so no row filter is pushed back into the scan.
+    """
+    kept = F.col("reason").isNull()
+    return (
+        classified.groupBy("recordDate")
+        .agg(
+            F.count_if(kept).alias("lines"),
+            F.approx_count_distinct(F.when(kept, F.struct("state", "country")), DISTINCT_RSD).alias(
+                "approx_locations"
+            ),
+        )
+        .where(F.col("lines") > 0)
     )
 
 

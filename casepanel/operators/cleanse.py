@@ -63,9 +63,10 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select(*RAW_LINE_COLUMNS, "reason")
 
 
-def clean_reports(classified: DataFrame) -> DataFrame:
-    """One row per kept line: report date, resolved state and country, counts with null as 0."""
-    return kept_lines(classified).select(
+def clean_all(classified: DataFrame) -> DataFrame:
+    """Report date, resolved state and country and counts (null as 0) of every line,
+    rejected ones included (those have a null date, state or country)."""
+    return classified.select(
         "recordDate",
         "state",
         "country",
@@ -73,6 +74,11 @@ def clean_reports(classified: DataFrame) -> DataFrame:
     )
 
 
+def clean_reports(classified: DataFrame) -> DataFrame:
+    """One row per kept line: report date, resolved state and country, counts with null as 0."""
+    return clean_all(kept_lines(classified))
+
+
 def default_coordinates(lines: DataFrame) -> DataFrame:
     """Every line with null coordinates replaced by -1.0 (a reported 0.0 stays)."""
     return lines.select(

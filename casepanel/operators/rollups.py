@@ -31,15 +31,21 @@ def distinct_locations(sums: DataFrame) -> DataFrame:
     )
 
 
-def distinct_dates(kept: DataFrame) -> DataFrame:
+def distinct_dates(classified: DataFrame) -> DataFrame:
     """Each report date with kept lines: its line count, reporting locations and files.
 
-    One pass over the kept lines; the distinct counts are planned as one aggregation.
+    Kept lines are counted with conditional aggregates over all classified lines rather
+    than filtered first, so the cleaning expressions are not evaluated again in the scan.
     """
-    return kept.groupBy("recordDate").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_distinct(F.struct("state", "country")).alias("locations"),
-        F.count_distinct("source_file").alias("files"),
+    kept = F.col("reason").isNull()
+    return (
+        classified.groupBy("recordDate")
+        .agg(
+            F.count_if(kept).alias("lines"),
+            F.count_distinct(F.when(kept, F.struct("state", "country"))).alias("locations"),
+            F.count_distinct(F.when(kept, F.col("source_file"))).alias("files"),
+        )
+        .where(F.col("lines") > 0)
     )
 
 

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casepanel.operators import cleanse, panel
 from casepanel.session import work_dir
@@ -52,8 +53,18 @@ class ReportContext:
         so a lost executor re-reads the table instead of rescanning the input.
         """
         path = work_dir(self.spark, "sums")
-        self.sums.write.parquet(path)
-        return self.spark.read.parquet(path)
+        if self.check_timestamps:
+            self.sums.write.parquet(path)
+            return self.spark.read.parquet(path)
+        # Every rejected line has a null report date, state or country, and no kept line
+        # does, so all lines can be summed and the null-key groups dropped when the table is
+        # read back. No filter reaches the scan, so the cleaning expressions run once, after
+        # the input has been spread, instead of also in the scan tasks.
+        everything = panel.sum_by_location_day(cleanse.clean_all(self.classified))
+        everything.write.parquet(path)
+        return self.spark.read.parquet(path).where(
+            F.col("state").isNotNull() & F.col("country").isNotNull() & F.col("recordDate").isNotNull()
+        )
 
     @cached_property
     def dates(self) -> list[dt.date]:

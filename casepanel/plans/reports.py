@@ -36,7 +36,7 @@ def carry_forward_deltas(spark: SparkSession, root: str) -> DataFrame:
 
 def sum_by_location_day(spark: SparkSession, root: str) -> DataFrame:
     """Sums per location and report date, as reported, without filling gaps."""
-    return ReportContext(spark, root).sums
+    return ReportContext(spark, root).stable_sums
 
 
 def clean_reports(spark: SparkSession, root: str, check_timestamps: bool = False) -> DataFrame:
@@ -54,12 +54,12 @@ def quarantine_rejected_lines(
 
 def distinct_locations(spark: SparkSession, root: str) -> DataFrame:
     """Reporting locations with their first and last report dates."""
-    return rollups.distinct_locations(ReportContext(spark, root).sums)
+    return rollups.distinct_locations(ReportContext(spark, root).stable_sums)
 
 
 def distinct_dates(spark: SparkSession, root: str) -> DataFrame:
     """Report dates with kept lines, their line, location and file counts."""
-    return rollups.distinct_dates(ReportContext(spark, root).kept)
+    return rollups.distinct_dates(ReportContext(spark, root).classified)
 
 
 def default_coordinates(spark: SparkSession, root: str) -> DataFrame:
@@ -191,7 +191,7 @@ def state_per_capita_latest(spark: SparkSession, root: str) -> DataFrame:
 
 def missing_report_dates(spark: SparkSession, root: str) -> DataFrame:
     """Calendar days without any kept line inside the reporting span."""
-    return rollups.missing_report_dates(ReportContext(spark, root).sums)
+    return rollups.missing_report_dates(ReportContext(spark, root).stable_sums)
 
 
 def extract_county(spark: SparkSession, root: str) -> DataFrame:
@@ -236,7 +236,7 @@ def alias_merged_locations(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_locations_per_date(spark: SparkSession, root: str) -> DataFrame:
     """Estimated reporting locations per report date."""
-    return approx.approx_locations_per_date(ReportContext(spark, root).kept)
+    return approx.approx_locations_per_date(ReportContext(spark, root).classified)
 
 
 def approx_new_case_quantiles(spark: SparkSession, root: str) -> DataFrame:

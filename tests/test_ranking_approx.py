@@ -24,7 +24,7 @@ def test_position_matches_row_number(spark):
 
 def test_approx_within_bounds(spark, small_tables):
     ctx = ReportContext(spark, small_tables)
-    est = approx.approx_locations_per_date(ctx.kept)
+    est = approx.approx_locations_per_date(ctx.classified)
     exact = ctx.kept.groupBy("recordDate").agg(F.count_distinct("state", "country").alias("n"))
     for r in est.join(exact, "recordDate").collect():
         assert abs(r.approx_locations - r.n) <= 0.05 * r.n
