@@ -54,14 +54,18 @@ def approx_new_case_quantiles(rows: DataFrame) -> DataFrame:
     )
 
 
-def approx_counties_per_state(kept: DataFrame) -> DataFrame:
-    """Per state reached through comma labels: exact line count and an estimate of the
-    distinct counties and cities behind it."""
+def approx_counties_per_state(classified: DataFrame) -> DataFrame:
+    """Per state reached through comma labels: exact count of kept lines and an estimate
+    of the distinct counties and cities behind it."""
+    kept = F.col("reason").isNull()
     return (
-        kept.where(F.col("rule") == 5)
+        classified.where(F.col("rule") == 5)
         .groupBy("state", "country")
         .agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.approx_count_distinct("county", DISTINCT_RSD).alias("approx_counties"),
+            F.count_if(kept).alias("lines"),
+            F.approx_count_distinct(F.when(kept, F.col("county")), DISTINCT_RSD).alias(
+                "approx_counties"
+            ),
         )
+        .where(F.col("lines") > 0)
     )

@@ -94,13 +94,18 @@ def late_file_report(classified: DataFrame, max_days: int = 2) -> DataFrame:
     )
 
 
-def state_and_county_overlap(kept: DataFrame) -> DataFrame:
-    """Locations and dates summing both a whole-state line and county or city lines."""
-    is_state, is_county = F.col("rule") == 6, F.col("rule") == 5
+def state_and_county_overlap(classified: DataFrame) -> DataFrame:
+    """Locations and dates summing both a whole-state line and county or city lines.
+
+    Kept lines are selected inside the aggregates, so no cleaning predicate is pushed
+    back into the scan; groups without kept lines of both kinds are dropped.
+    """
+    kept = F.col("reason").isNull()
+    is_state, is_county = kept & (F.col("rule") == 6), kept & (F.col("rule") == 5)
     confirmed = F.coalesce(F.col("confirmed").cast("bigint"), F.lit(0).cast("bigint"))
     zero = F.lit(0).cast("bigint")
     return (
-        kept.where(is_state | is_county)
+        classified.where(F.col("rule").isin(5, 6))
         .groupBy("state", "country", "recordDate")
         .agg(
             F.count_if(is_state).alias("state_lines"),
@@ -112,16 +117,22 @@ def state_and_county_overlap(kept: DataFrame) -> DataFrame:
     )
 
 
-def alias_merged_locations(kept: DataFrame) -> DataFrame:
+def alias_merged_locations(classified: DataFrame) -> DataFrame:
     """Locations whose lines use two or more country spellings, with the spellings, the
     line count and the number of report dates on which several spellings occur.
 
-    One pass: spellings are collected per location and date, then per location. The
-    spellings of one location are bounded by the alias table, so the sets stay small.
+    One pass: spellings of kept lines are collected per location and date, then per
+    location. The spellings of one location are bounded by the alias table, so the sets
+    stay small.
     """
-    per_day = kept.groupBy("state", "country", "recordDate").agg(
-        F.collect_set("country_region").alias("day_spellings"),
-        F.count(F.lit(1)).alias("lines"),
+    kept = F.col("reason").isNull()
+    per_day = (
+        classified.groupBy("state", "country", "recordDate")
+        .agg(
+            F.collect_set(F.when(kept, F.col("country_region"))).alias("day_spellings"),
+            F.count_if(kept).alias("lines"),
+        )
+        .where(F.col("lines") > 0)
     )
     per_location = per_day.groupBy("state", "country").agg(
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("day_spellings")))).alias(

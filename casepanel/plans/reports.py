@@ -196,16 +196,18 @@ def missing_report_dates(spark: SparkSession, root: str) -> DataFrame:
 
 def extract_county(spark: SparkSession, root: str) -> DataFrame:
     """Counties and cities behind comma labels, per resolved state."""
-    kept = ReportContext(spark, root).kept
+    classified = ReportContext(spark, root).classified
+    kept = F.col("reason").isNull()
     return (
-        kept.where(F.col("rule") == 5)
+        classified.where(F.col("rule") == 5)
         .groupBy("county", "state", "country")
         .agg(
-            F.count_distinct("province_state").alias("raw_labels"),
-            F.count(F.lit(1)).alias("lines"),
-            F.min("recordDate").alias("first_date"),
-            F.max("recordDate").alias("last_date"),
+            F.count_distinct(F.when(kept, F.col("province_state"))).alias("raw_labels"),
+            F.count_if(kept).alias("lines"),
+            F.min(F.when(kept, F.col("recordDate"))).alias("first_date"),
+            F.max(F.when(kept, F.col("recordDate"))).alias("last_date"),
         )
+        .where(F.col("lines") > 0)
     )
 
 
@@ -226,12 +228,12 @@ def late_file_report(spark: SparkSession, root: str, max_days: int = 2) -> DataF
 
 def state_and_county_overlap(spark: SparkSession, root: str) -> DataFrame:
     """Locations and dates summing both whole-state and county lines."""
-    return validation.state_and_county_overlap(ReportContext(spark, root).kept)
+    return validation.state_and_county_overlap(ReportContext(spark, root).classified)
 
 
 def alias_merged_locations(spark: SparkSession, root: str) -> DataFrame:
     """Locations whose lines use several country spellings."""
-    return validation.alias_merged_locations(ReportContext(spark, root).kept)
+    return validation.alias_merged_locations(ReportContext(spark, root).classified)
 
 
 def approx_locations_per_date(spark: SparkSession, root: str) -> DataFrame:
@@ -246,4 +248,4 @@ def approx_new_case_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_counties_per_state(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct counties and cities per state."""
-    return approx.approx_counties_per_state(ReportContext(spark, root).kept)
+    return approx.approx_counties_per_state(ReportContext(spark, root).classified)

@@ -41,3 +41,18 @@ def test_approx_within_bounds(spark, small_tables):
             target = math.ceil(quant * n)
             ranks = [i + 1 for i, x in enumerate(v) if x == got]
             assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
+
+
+def test_approx_counties_within_bounds(spark, small_tables):
+    ctx = ReportContext(spark, small_tables)
+    est = approx.approx_counties_per_state(ctx.classified)
+    exact = (
+        ctx.kept.where(F.col("rule") == 5)
+        .groupBy("state", "country")
+        .agg(F.count(F.lit(1)).alias("n_lines"), F.count_distinct("county").alias("n"))
+    )
+    joined = est.join(exact, ["state", "country"], "full").collect()
+    assert joined
+    for r in joined:
+        assert r.lines == r.n_lines
+        assert abs(r.approx_counties - r.n) <= 0.05 * r.n
