@@ -149,6 +149,9 @@ def read_csv_inferred(spark: SparkSession, path: str | list[str]) -> DataFrame:
         spark.read.option("header", True)
         .option("inferSchema", True)
         .option("nullValue", "")
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("multiLine", True)
         .csv(path)
         .withColumn("source_file", F.col("_metadata.file_path"))
