@@ -66,23 +66,35 @@ def dates_literal(dates: list[dt.date]) -> Column:
     return F.array(*[F.lit(d) for d in dates])
 
 
-def panel_rows(sums: DataFrame, dates: list[dt.date]) -> DataFrame:
-    """Every location on every report date, with changes, from the sparse sums.
-
-    Columns: state, country, recordDate, confirmed, deaths, recovered (int, 0 where the
-    location has no line that date), lines, filled (no line that date), newConfirmed,
-    newDeaths, newRecovered (change from the previous report date; the total itself on the
-    first) and after_gap (the previous report date was filled).
+def panel_rows(
+    sums: DataFrame,
+    dates: list[dt.date],
+    keys: list[str] | None = None,
+    narrow: bool = True,
+) -> DataFrame:
+    """Every series on every report date, with changes, from sparse sums per series and date.
+
+    A series is a location by default (``keys``: state, country); any other key columns
+    (a country, or none for the world) work the same way. Columns: the keys, recordDate,
+    confirmed, deaths, recovered (0 where the series has no line that date; int unless
+    ``narrow`` is false), lines, filled (no line that date), newConfirmed, newDeaths,
+    newRecovered (change from the previous report date; the total itself on the first)
+    and after_gap (the previous report date was filled).
     """
+    keys = LOCATION if keys is None else keys
     n = len(dates)
     days = dates_literal(dates)
-    w = Window.partitionBy(*LOCATION).orderBy("idx")
+    w = Window.partitionBy(*keys).orderBy("idx")
+
+    def fit(value: Column, name: str) -> Column:
+        return checked_int(value, name) if narrow else value.cast("bigint")
+
     indexed = sums.withColumn("idx", F.array_position(days, F.col("recordDate")).cast("int"))
     neighbours = indexed.select(
-        *LOCATION,
+        *keys,
         "idx",
         "lines",
-        *[checked_int(F.col(c), c).alias(c) for c in COUNTS],
+        *[fit(F.col(c), c).alias(c) for c in COUNTS],
         F.lag("idx", 1, 0).over(w).alias("prev_idx"),
         F.lead("idx", 1, n + 1).over(w).alias("next_idx"),
         *[F.lag(c, 1, 0).over(w).alias(f"prev_{c}") for c in COUNTS],
@@ -97,15 +109,18 @@ def panel_rows(sums: DataFrame, dates: list[dt.date]) -> DataFrame:
     def change(c: str) -> Column:
         total = F.col(c).cast("bigint")
         prev = F.when(prev_adjacent, F.col(f"prev_{c}")).otherwise(F.lit(0)).cast("bigint")
-        return checked_int(
+        return fit(
             F.when(observed, total - prev).when(j == i + 1, -total).otherwise(F.lit(0).cast("bigint")),
             NEW[c],
         )
 
     return exploded.select(
-        *LOCATION,
+        *keys,
         F.element_at(days, j).alias("recordDate"),
-        *[F.when(observed, F.col(c)).otherwise(F.lit(0)).alias(c) for c in COUNTS],
+        *[
+            F.when(observed, F.col(c)).otherwise(F.lit(0).cast("int" if narrow else "bigint")).alias(c)
+            for c in COUNTS
+        ],
         F.when(observed, F.col("lines")).otherwise(F.lit(0).cast("bigint")).alias("lines"),
         (~observed).alias("filled"),
         *[change(c).alias(NEW[c]) for c in COUNTS],

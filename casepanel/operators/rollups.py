@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from casepanel.functions.dates import month_start, week_start
 from casepanel.functions.values import checked_int
-from casepanel.operators.panel import COUNTS, KEY, LOCATION, NEW, dates_literal
+from casepanel.operators.panel import COUNTS, KEY, LOCATION, NEW, dates_literal, panel_rows
 
 NEW_COLS = list(NEW.values())
 
@@ -49,19 +49,42 @@ def distinct_dates(classified: DataFrame) -> DataFrame:
     )
 
 
-def country_daily_totals(rows: DataFrame) -> DataFrame:
-    """Totals and changes per country and report date, summed over its locations."""
-    return rows.groupBy("country", "recordDate").agg(
-        *[F.sum(F.col(c).cast("bigint")).alias(c) for c in COUNTS + NEW_COLS],
-        F.count(F.lit(1)).alias("locations"),
+def country_daily_totals(sums: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """Totals and changes per country and report date, summed over its locations.
+
+    Every location is on every report date of the panel, so a country's total on a date
+    is the sum of its sparse sums that date and its change is the difference from the
+    previous report date. The series are therefore built at country level from the sparse
+    sums (countries x dates rows), never from the dense location panel.
+    """
+    per_country = sums.groupBy("country", "recordDate").agg(
+        *[F.sum(c).alias(c) for c in COUNTS], F.sum("lines").alias("lines")
+    )
+    series = panel_rows(per_country, dates, keys=["country"], narrow=False)
+    locations = sums.groupBy("country").agg(
+        F.count_distinct("state").alias("locations")
     )
+    return series.join(locations, "country").select(
+        "country", "recordDate", *COUNTS, *NEW_COLS, "locations"
+    )
+
 
+def global_daily_totals(sums: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """World totals and changes per report date, with the number of locations reporting.
 
-def global_daily_totals(rows: DataFrame) -> DataFrame:
-    """World totals and changes per report date, with the number of locations reporting."""
-    return rows.groupBy("recordDate").agg(
-        *[F.sum(F.col(c).cast("bigint")).alias(c) for c in COUNTS + NEW_COLS],
-        F.count_if(~F.col("filled")).alias("reporting"),
+    Built from the sparse sums: one series over the report dates (bounded by the calendar).
+    """
+    per_date = sums.groupBy("recordDate").agg(
+        *[F.sum(c).alias(c) for c in COUNTS],
+        F.sum("lines").alias("lines"),
+        F.count(F.lit(1)).alias("reporting"),
+    )
+    series = panel_rows(per_date.drop("reporting"), dates, keys=[], narrow=False)
+    return series.join(per_date.select("recordDate", "reporting"), "recordDate", "left").select(
+        "recordDate",
+        *COUNTS,
+        *NEW_COLS,
+        F.coalesce("reporting", F.lit(0).cast("bigint")).alias("reporting"),
     )
 
 

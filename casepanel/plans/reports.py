@@ -131,12 +131,14 @@ def union_reports_by_name(spark: SparkSession, root: str) -> DataFrame:
 
 def country_daily_totals(spark: SparkSession, root: str) -> DataFrame:
     """The panel rolled up to countries per report date."""
-    return rollups.country_daily_totals(ReportContext(spark, root).rows)
+    ctx = ReportContext(spark, root)
+    return rollups.country_daily_totals(ctx.stable_sums, ctx.dates)
 
 
 def global_daily_totals(spark: SparkSession, root: str) -> DataFrame:
     """World totals and changes per report date."""
-    return rollups.global_daily_totals(ReportContext(spark, root).rows)
+    ctx = ReportContext(spark, root)
+    return rollups.global_daily_totals(ctx.stable_sums, ctx.dates)
 
 
 def weekly_new_by_location(spark: SparkSession, root: str) -> DataFrame:
@@ -146,8 +148,8 @@ def weekly_new_by_location(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_new_by_country(spark: SparkSession, root: str) -> DataFrame:
     """New counts per country and month with month-end totals."""
-    totals = rollups.country_daily_totals(ReportContext(spark, root).rows)
-    return rollups.monthly_new_by_country(totals)
+    ctx = ReportContext(spark, root)
+    return rollups.monthly_new_by_country(rollups.country_daily_totals(ctx.stable_sums, ctx.dates))
 
 
 def first_case_date(spark: SparkSession, root: str) -> DataFrame:
