@@ -88,17 +88,39 @@ def global_daily_totals(sums: DataFrame, dates: list[dt.date]) -> DataFrame:
     )
 
 
-def weekly_new_by_location(rows: DataFrame) -> DataFrame:
+def report_weeks(dates: list[dt.date]) -> dict[dt.date, list[dt.date]]:
+    """Report dates grouped by the Sunday starting their week (bounded by the calendar)."""
+    weeks: dict[dt.date, list[dt.date]] = {}
+    for day in dates:
+        weeks.setdefault(day - dt.timedelta(days=(day.weekday() + 1) % 7), []).append(day)
+    return weeks
+
+
+def weekly_new_by_location(sums: DataFrame, dates: list[dt.date]) -> DataFrame:
     """New counts per location and Sunday-started week, with the week's closing total.
 
-    The panel rows are hash partitioned by location already, so grouping by location
-    and week adds no exchange.
+    The daily changes of a week add up to the total on the week's last report date minus
+    the total on the previous week's last report date (0 where the location has no line
+    that date). So each location's week-closing totals are taken from the sparse sums and
+    the weekly series is built at location x week level, without the daily dense panel.
     """
-    rows = rows.withColumn("week_start", week_start(F.col("recordDate")))
-    return rows.groupBy(*LOCATION, "week_start").agg(
-        *[F.sum(F.col(n).cast("bigint")).alias(f"new_{c}") for c, n in NEW.items()],
-        F.max_by("confirmed", "recordDate").alias("end_confirmed"),
-        F.count(F.lit(1)).cast("int").alias("report_dates"),
+    weeks = report_weeks(dates)
+    week_end = F.create_map(*[F.lit(x) for w, ds in weeks.items() for x in (w, max(ds))])
+    n_dates = F.create_map(*[F.lit(x) for w, ds in weeks.items() for x in (w, len(ds))])
+    start = week_start(F.col("recordDate"))
+    closing = F.col("recordDate") == F.element_at(week_end, start)
+    zero = F.lit(0).cast("bigint")
+    per_week = sums.groupBy(*LOCATION, start.alias("recordDate")).agg(
+        *[F.coalesce(F.sum(F.when(closing, F.col(c))), zero).alias(c) for c in COUNTS],
+        F.sum("lines").alias("lines"),
+    )
+    series = panel_rows(per_week, sorted(weeks), keys=LOCATION, narrow=False)
+    return series.select(
+        *LOCATION,
+        F.col("recordDate").alias("week_start"),
+        *[F.col(n).alias(f"new_{c}") for c, n in NEW.items()],
+        checked_int(F.col("confirmed"), "confirmed").alias("end_confirmed"),
+        F.element_at(n_dates, F.col("recordDate")).cast("int").alias("report_dates"),
     )
 
 

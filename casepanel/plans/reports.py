@@ -143,7 +143,8 @@ def global_daily_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def weekly_new_by_location(spark: SparkSession, root: str) -> DataFrame:
     """New counts per location and Sunday-started week."""
-    return rollups.weekly_new_by_location(ReportContext(spark, root).rows)
+    ctx = ReportContext(spark, root)
+    return rollups.weekly_new_by_location(ctx.stable_sums, ctx.dates)
 
 
 def monthly_new_by_country(spark: SparkSession, root: str) -> DataFrame:
