@@ -3,9 +3,12 @@ and short previews."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casepanel.operators.panel import dates_literal
 from casepanel.session import checkpoint_dir
 
 # Bits of monotonically_increasing_id that hold the row number within a partition.
@@ -43,10 +46,25 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     )
 
 
-def sort_panel(deltas: DataFrame) -> DataFrame:
-    """The panel with its position in export order: country, state, then newest date first."""
-    order = [F.col("country").asc(), F.col("state").asc(), F.col("recordDate").desc()]
-    positioned = with_position(deltas, order)
+def sort_panel(deltas: DataFrame, locations: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """The panel with its position in export order: country, state, then newest date first.
+
+    Every location has exactly one row per report date, so a row's position is its
+    location's rank (by country, then state) times the number of dates, plus the rank of
+    its date from the newest. Only the locations are ranked globally; panel rows pick up
+    their location's rank with a join on the location, by which they are already
+    partitioned.
+    """
+    n = len(dates)
+    ranked = with_position(
+        locations.select("state", "country").distinct(),
+        [F.col("country").asc(), F.col("state").asc()],
+        name="location_rank",
+    )
+    day_index = F.array_position(dates_literal(dates), F.col("recordDate"))
+    positioned = deltas.join(ranked, ["state", "country"]).withColumn(
+        "position", (F.col("location_rank") - 1) * n + (F.lit(n) - day_index + 1)
+    )
     return positioned.select("position", *deltas.columns)
 
 

@@ -82,7 +82,8 @@ def document_id_collisions(spark: SparkSession, root: str) -> DataFrame:
 
 def sort_panel(spark: SparkSession, root: str) -> DataFrame:
     """The panel with each row's position in export order."""
-    return ranking.sort_panel(ReportContext(spark, root).deltas)
+    ctx = ReportContext(spark, root)
+    return ranking.sort_panel(ctx.deltas, ctx.stable_sums, ctx.dates)
 
 
 def preview_rows(spark: SparkSession, root: str) -> DataFrame:
