@@ -141,73 +141,44 @@ def daily_deltas(rows: DataFrame) -> DataFrame:
     return rows.select(*KEY, *COUNTS, row_id(*KEY).alias("id"), *NEW.values())
 
 
-def carry_forward_deltas(rows: DataFrame) -> DataFrame:
+def carry_forward_deltas(sums: DataFrame, dates: list[dt.date]) -> DataFrame:
     """Like :func:`daily_deltas`, but a date without lines carries the location's latest
     earlier reported totals (0 before its first line) instead of 0; ``carried`` marks the
     rows whose totals were carried from an earlier date.
 
-    The panel rows are already partitioned by location, so the window adds a sort but no
-    shuffle.
+    Built like the zero-filled panel: each observation fills the report dates up to the
+    next observation of its location, here with its own totals, so changes are the
+    difference from the previous observation and 0 on carried dates.
     """
-    upto = Window.partitionBy(*LOCATION).orderBy("recordDate").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    ordered = Window.partitionBy(*LOCATION).orderBy("recordDate")
-    carried = rows.select(
-        *KEY,
-        (
-            F.col("filled")
-            & F.last(F.when(~F.col("filled"), F.col("recordDate")), ignorenulls=True)
-            .over(upto)
-            .isNotNull()
-        ).alias("carried"),
-        *[
-            F.coalesce(
-                F.last(F.when(~F.col("filled"), F.col(c)), ignorenulls=True).over(upto),
-                F.lit(0),
-            ).alias(c)
-            for c in COUNTS
-        ],
+    n = len(dates)
+    days = dates_literal(dates)
+    w = Window.partitionBy(*LOCATION).orderBy("idx")
+    indexed = sums.withColumn("idx", F.array_position(days, F.col("recordDate")).cast("int"))
+    neighbours = indexed.select(
+        *LOCATION,
+        "idx",
+        *[checked_int(F.col(c), c).alias(c) for c in COUNTS],
+        F.lag("idx", 1, 0).over(w).alias("prev_idx"),
+        F.lead("idx", 1, n + 1).over(w).alias("next_idx"),
+        *[F.lag(c, 1, 0).over(w).alias(f"prev_{c}") for c in COUNTS],
     )
-    return carried.select(
-        *KEY,
-        *COUNTS,
+    i, p = F.col("idx"), F.col("prev_idx")
+    first = F.when(p == 0, F.lit(1)).otherwise(i)
+    exploded = neighbours.withColumn("j", F.explode(F.sequence(first, F.col("next_idx") - 1)))
+    j = F.col("j")
+    before_first = j < i
+    observed = j == i
+    return exploded.select(
+        *LOCATION,
+        F.element_at(days, j).alias("recordDate"),
+        *[F.when(before_first, F.lit(0)).otherwise(F.col(c)).alias(c) for c in COUNTS],
         *[
             checked_int(
-                F.col(c).cast("bigint") - F.lag(c, 1, 0).over(ordered).cast("bigint"), n
-            ).alias(n)
-            for c, n in NEW.items()
+                F.when(observed, F.col(c).cast("bigint") - F.col(f"prev_{c}").cast("bigint"))
+                .otherwise(F.lit(0).cast("bigint")),
+                NEW[c],
+            ).alias(NEW[c])
+            for c in COUNTS
         ],
-        "carried",
-    )
-
-
-def location_summary(sums: DataFrame, dates: list[dt.date]) -> DataFrame:
-    """One row per location, from the sparse sums in a single aggregation.
-
-    Columns: first_reported, last_reported, reported_dates, lines, first_case_date and
-    first_case_confirmed (first date with confirmed above 0), last_reported_confirmed,
-    the totals on the latest report date (``latest_*``, 0 if not reported then) and on the
-    report date before it (``before_latest_*``).
-    """
-    latest = dates[-1] if dates else None
-    before = dates[-2] if len(dates) > 1 else None
-    d = F.col("recordDate")
-
-    def on(day: dt.date | None, c: str) -> Column:
-        if day is None:
-            return F.lit(0).cast("bigint")
-        return F.coalesce(F.sum(F.when(d == F.lit(day), F.col(c))), F.lit(0).cast("bigint"))
-
-    positive = F.col("confirmed") > 0
-    return sums.groupBy(*LOCATION).agg(
-        F.min(d).alias("first_reported"),
-        F.max(d).alias("last_reported"),
-        F.count(F.lit(1)).alias("reported_dates"),
-        F.sum("lines").alias("lines"),
-        F.min(F.when(positive, d)).alias("first_case_date"),
-        F.min_by(F.col("confirmed"), F.when(positive, d)).alias("first_case_confirmed"),
-        F.max_by("confirmed", d).alias("last_reported_confirmed"),
-        *[on(latest, c).alias(f"latest_{c}") for c in COUNTS],
-        *[on(before, c).alias(f"before_latest_{c}") for c in COUNTS],
+        (j > i).alias("carried"),
     )

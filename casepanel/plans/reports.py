@@ -31,7 +31,8 @@ def dense_panel(spark: SparkSession, root: str) -> DataFrame:
 
 def carry_forward_deltas(spark: SparkSession, root: str) -> DataFrame:
     """Deltas where skipped dates carry the last reported totals instead of zero."""
-    return panel.carry_forward_deltas(ReportContext(spark, root).rows)
+    ctx = ReportContext(spark, root)
+    return panel.carry_forward_deltas(ctx.stable_sums, ctx.dates)
 
 
 def sum_by_location_day(spark: SparkSession, root: str) -> DataFrame:
