@@ -185,13 +185,63 @@ def zero_filled_cells(summary: DataFrame, dates: list[dt.date]) -> DataFrame:
     )
 
 
-def negative_revisions(rows: DataFrame) -> DataFrame:
+def negative_revisions(sums: DataFrame, dates: list[dt.date]) -> DataFrame:
     """Panel rows with a negative change, flagged as zero-filled or following a gap.
 
-    Rows that are neither are downward revisions reported by the source.
+    Rows that are neither are downward revisions reported by the source. A change can be
+    negative only on a date the location reported (a revision, or a total lower than the
+    zero before it cannot happen) or on the first zero-filled date after one, so at most
+    two candidate rows per observation are formed; the dense panel is never expanded.
     """
-    negative = (F.col("newConfirmed") < 0) | (F.col("newDeaths") < 0) | (F.col("newRecovered") < 0)
-    return rows.where(negative).select(*KEY, *COUNTS, *NEW_COLS, "filled", "after_gap")
+    n = len(dates)
+    days = dates_literal(dates)
+    w = Window.partitionBy(*LOCATION).orderBy("idx")
+    indexed = sums.withColumn("idx", F.array_position(days, F.col("recordDate")).cast("int"))
+    nb = indexed.select(
+        *LOCATION,
+        "idx",
+        *[checked_int(F.col(c), c).alias(c) for c in COUNTS],
+        F.lag("idx", 1, 0).over(w).alias("prev_idx"),
+        F.lead("idx", 1, n + 1).over(w).alias("next_idx"),
+        *[F.lag(c, 1, 0).over(w).alias(f"prev_{c}") for c in COUNTS],
+    )
+    i, p = F.col("idx"), F.col("prev_idx")
+    adjacent = (p > 0) & (p == i - 1)
+
+    def candidate(
+        day: Column, totals: list[Column], changes: list[Column], filled: bool, after_gap: Column
+    ) -> Column:
+        return F.struct(
+            F.element_at(days, day).alias("recordDate"),
+            *[t.alias(c) for t, c in zip(totals, COUNTS)],
+            *[checked_int(x, NEW[c]).alias(NEW[c]) for x, c in zip(changes, COUNTS)],
+            F.lit(filled).alias("filled"),
+            after_gap.alias("after_gap"),
+        )
+
+    zero = F.lit(0).cast("bigint")
+    on_date = candidate(
+        i,
+        [F.col(c) for c in COUNTS],
+        [F.col(c).cast("bigint") - F.when(adjacent, F.col(f"prev_{c}")).otherwise(zero) for c in COUNTS],
+        False,
+        (i > 1) & ~adjacent,
+    )
+    after = candidate(
+        i + 1,
+        [F.lit(0) for _ in COUNTS],
+        [-F.col(c).cast("bigint") for c in COUNTS],
+        True,
+        F.lit(False),
+    )
+    candidates = F.array(on_date, F.when(F.col("next_idx") > i + 1, after))
+    rows = nb.select(*LOCATION, F.explode(candidates).alias("row")).where(F.col("row").isNotNull())
+    negative = (
+        (F.col("newConfirmed") < 0) | (F.col("newDeaths") < 0) | (F.col("newRecovered") < 0)
+    )
+    return rows.select(*LOCATION, "row.*").where(negative).select(
+        *KEY, *COUNTS, *NEW_COLS, "filled", "after_gap"
+    )
 
 
 def top_locations_latest(summary: DataFrame, k: int = 25) -> DataFrame:

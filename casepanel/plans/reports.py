@@ -174,7 +174,8 @@ def zero_filled_cells(spark: SparkSession, root: str) -> DataFrame:
 
 def negative_revisions(spark: SparkSession, root: str) -> DataFrame:
     """Panel rows with a negative change, told apart by cause."""
-    return rollups.negative_revisions(ReportContext(spark, root).rows)
+    ctx = ReportContext(spark, root)
+    return rollups.negative_revisions(ctx.stable_sums, ctx.dates)
 
 
 def top_locations_latest(spark: SparkSession, root: str, k: int = 25) -> DataFrame:
