@@ -248,7 +248,8 @@ def approx_locations_per_date(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_new_case_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Estimated quantiles of daily new confirmed cases per report date."""
-    return approx.approx_new_case_quantiles(ReportContext(spark, root).rows)
+    ctx = ReportContext(spark, root)
+    return approx.approx_new_case_quantiles(ctx.stable_sums, ctx.dates)
 
 
 def approx_counties_per_state(spark: SparkSession, root: str) -> DataFrame:

@@ -28,7 +28,7 @@ def test_approx_within_bounds(spark, small_tables):
     exact = ctx.kept.groupBy("recordDate").agg(F.count_distinct("state", "country").alias("n"))
     for r in est.join(exact, "recordDate").collect():
         assert abs(r.approx_locations - r.n) <= 0.05 * r.n
-    q = approx.approx_new_case_quantiles(ctx.rows).collect()
+    q = approx.approx_new_case_quantiles(ctx.stable_sums, ctx.dates).collect()
     rows = ctx.rows.select("recordDate", "newConfirmed").collect()
     by_date = {}
     for r in rows:
@@ -40,7 +40,7 @@ def test_approx_within_bounds(spark, small_tables):
         for quant, got in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             target = math.ceil(quant * n)
             ranks = [i + 1 for i, x in enumerate(v) if x == got]
-            assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
+            assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n
 
 
 def test_approx_counties_within_bounds(spark, small_tables):
