@@ -23,3 +23,17 @@ def test_sums_plan_prunes_columns_and_aggregates_partially(spark, small_tables):
     text = ctx.sums._jdf.queryExecution().executedPlan().toString()
     assert "partial_sum" in text
     assert "latitude" not in text.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_sparse_reports_do_not_expand_the_daily_panel(spark, small_tables):
+    from casepanel.operators import approx, rollups
+
+    ctx = ReportContext(spark, small_tables)
+    for df in (
+        rollups.negative_revisions(ctx.stable_sums, ctx.dates),
+        approx.approx_new_case_quantiles(ctx.stable_sums, ctx.dates),
+        rollups.latest_totals_per_location(ctx.summary, ctx.dates),
+    ):
+        assert "sequence(" not in plan_text(df)
+    weekly = plan_text(rollups.weekly_new_by_location(ctx.stable_sums, ctx.dates))
+    assert weekly.count("sequence(") == 1
