@@ -8,12 +8,14 @@ pairs worth a look, and the full sets confirm them.
 A group of a million near copies has far too many pairs. So documents with equal sets are one from
 the start; in every bucket the others are first compared with its most central document only, and
 most are connected by that. The rest of a bucket is compared in blocks with what it is not yet
-connected to, which loses no link between components and never writes all pairs.
+connected to, and one link to each other component is written: no component is lost, and no list of
+pairs grows with the square of a group.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -31,7 +33,8 @@ BANDS, ROWS = 40, 7
 MINIMA = BANDS * ROWS
 #: Four standard deviations below 0.8, as the signature estimates it.
 _ESTIMATE = 0.705
-_BLOCK = 256
+#: About so many shingles, and documents, are in a block.
+_SHINGLES, _MEMBERS = 100_000, 1_000
 _FACTORS = np.random.default_rng(20).integers(1, 1 << 63, MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SHIFTS = np.random.default_rng(21).integers(0, 1 << 63, MINIMA, dtype=np.uint64)
 
@@ -80,41 +83,80 @@ def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
 
 
+def _agreement(one: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The similarity of a document to others, as their signatures estimate it."""
+    return (others == one).mean(axis=1)
+
+
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs (a, b) of documents from the two blocks of each row whose signatures agree enough."""
+    """The pairs whose signatures agree enough."""
+    for batch in batches:
+        one, other = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, MINIMA) for c in ("sign_a", "sign_b"))
+        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(_agreement(one, other) >= _ESTIMATE))
+
+
+@dataclass
+class Block:
+    """Some documents of a bucket."""
+
+    ids: np.ndarray
+    roots: np.ndarray
+    signatures: np.ndarray
+    bands: np.ndarray
+    sets: list[np.ndarray]
+
+    @classmethod
+    def of(cls, rows: pa.ListScalar) -> Block:
+        ids, roots, signatures, bands, sets = rows.values.flatten()
+        return cls(
+            ids.to_numpy(), roots.to_numpy(), np.frombuffer(b"".join(signatures.to_pylist()), np.uint8).reshape(-1, MINIMA),
+            np.stack([band.values.to_numpy() for band in bands]), [s.values.to_numpy() for s in sets],
+        )
 
-    def block(rows: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        fields = rows.values.flatten()
-        marks = np.frombuffer(b"".join(fields[2].to_pylist()), dtype=np.uint8).reshape(-1, MINIMA)
-        return fields[0].to_numpy(), fields[1].to_numpy(), marks
 
+def _connections(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """For each document of a row's first block, one similar document of every other component in the
+    second block, if there is one.
+
+    Two documents may share many buckets; they are compared in the first of these only.
+    """
     for batch in batches:
-        found = [np.zeros((0, 2), dtype=np.int64)]
-        for left, right in zip(batch.column("these"), batch.column("those"), strict=True):
-            (a, root_a, marks_a), (b, root_b, marks_b) = block(left), block(right)
-            for i in range(len(a)):
-                agree = (marks_b == marks_a[i]).mean(axis=1) >= _ESTIMATE
-                other = b[agree & (root_b != root_a[i])]
-                found.append(np.stack([np.minimum(other, a[i]), np.maximum(other, a[i])], axis=1))
-        pairs = np.unique(np.concatenate(found), axis=0)
+        found = []
+        for bucket, left, right in zip(batch.column("bucket").to_pylist(), batch.column("these"), batch.column("those"), strict=True):
+            these, those = Block.of(left), Block.of(right)
+            for i, own in enumerate(these.sets):
+                shared = those.bands == these.bands[i]
+                first = those.bands[np.arange(len(those.ids)), shared.argmax(axis=1)] == bucket
+                near = np.flatnonzero(first & (those.roots != these.roots[i]))
+                estimate = _agreement(these.signatures[i], those.signatures[near])
+                connected = set()
+                for j in near[np.argsort(-estimate)][: np.count_nonzero(estimate >= _ESTIMATE)]:
+                    if those.roots[j] not in connected:
+                        common = len(np.intersect1d(own, those.sets[j], assume_unique=True))
+                        if 100 * common >= percent * (len(own) + len(those.sets[j]) - common):
+                            connected.add(those.roots[j])
+                            found.append((these.ids[i], those.ids[j]))
+        pairs = np.array(found, dtype=np.int64).reshape(-1, 2)
         yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs whose full sets are similar enough.
+def _some_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """id and shingles of the documents in ``ids``, and of a few others.
 
-    Only documents in a pair pass the filter of ids, so few sets are built and sent.
+    Only documents that may be among them pass the filter, so few sets are built and sent.
     """
-    pairs = saved(pairs, "pairs")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
     involved = bloom.possible(docs, F.col("id"), bloom.build(ids, F.col("id")))
-    sets = saved(involved.mapInArrow(partial(_sets, size=size), "id bigint, shingles array<bigint>"), "sets")
-    side = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"set_{name}"))
-    common = F.size(F.array_intersect("set_a", "set_b"))
+    return involved.mapInArrow(partial(_sets, size=size), "id bigint, shingles array<bigint>")
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs whose full sets are similar enough."""
+    pairs = saved(pairs, "pairs")
+    sets = saved(_some_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")), size), "sets")
     return (
-        pairs.join(side("a"), "a")
-        .join(side("b"), "b")
-        .withColumn("common", common)
+        pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a")
+        .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b")
+        .withColumn("common", F.size(F.array_intersect("set_a", "set_b")))
         .where(100 * F.col("common") >= percent * (F.size("set_a") + F.size("set_b") - F.col("common")))
         .select("a", "b")
     )
@@ -122,29 +164,24 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
 
 def _blocks(members: DataFrame, name: str) -> DataFrame:
     """The members of each bucket in blocks of about equal size."""
-    block = F.pmod(F.xxhash64("id"), F.ceil(F.col("members") / _BLOCK))
-    return members.groupBy("bucket", block.alias("block")).agg(F.collect_list(F.struct("id", "root", "signature")).alias(name)).drop("block")
+    block = F.pmod(F.xxhash64("id"), F.col("blocks"))
+    fields = F.struct("id", "root", "signature", "bands", "shingles")
+    return members.groupBy("bucket", block.alias("block")).agg(F.collect_list(fields).alias(name)).drop("block")
 
 
-def _links(distinct: DataFrame, confirmed: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _links(distinct: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Enough links between the ids of ``distinct`` to connect all that are connected."""
-    rows = distinct.select("id", F.explode("bands").alias("bucket"))
-    shared = rows.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    members = saved(rows.join(shared, "bucket"), "buckets")
-    signatures = distinct.select("id", "signature")
+    rows = distinct.select("id", "n_shingles", F.explode("bands").alias("bucket"))
+    shared = rows.groupBy("bucket").agg(F.count("*").alias("members"), F.sum("n_shingles").alias("shingles")).where("members > 1")
+    members = saved(rows.drop("n_shingles").join(shared, "bucket"), "buckets")
 
     # The most central document is the one that shares the largest buckets.
     central = members.groupBy("id").agg((-F.sum("members")).alias("rank"))
-    hubs = members.join(central, "id").groupBy("bucket").agg(F.min(F.struct("rank", "id"))["id"].alias("hub"))
-    spokes = members.join(hubs, "bucket").where("id != hub").select("id", "hub").distinct()
-    one = lambda id_, signature: F.array(F.struct(F.col(id_).alias("id"), F.col(id_).alias("root"), F.col(signature).alias("signature")))
-    near = (
-        spokes.join(signatures, "id")
-        .join(signatures.select(F.col("id").alias("hub"), F.col("signature").alias("hub_signature")), "hub")
-        .select(one("id", "signature").alias("these"), one("hub", "hub_signature").alias("those"))
-        .mapInArrow(_alike, "a bigint, b bigint")
-    )
-    first = saved(confirmed(near), "links")
+    hubs = members.join(central, "id").groupBy("bucket").agg(F.min(F.struct("rank", "id"))["id"].alias("b"))
+    spokes = members.join(hubs, "bucket").where("id != b").select(F.col("id").alias("a"), "b").distinct()
+    signed = lambda name: distinct.select(F.col("id").alias(name), F.col("signature").alias(f"sign_{name}"))
+    near = spokes.join(signed("a"), "a").join(signed("b"), "b").mapInArrow(_alike, "a bigint, b bigint")
+    first = saved(_confirmed(near, docs, size, percent), "links")
 
     # Buckets that are still in several parts: what is outside the largest part against the bucket.
     roots = connected_components(first).select(F.col("node").alias("id"), F.col("component").alias("root"))
@@ -152,15 +189,21 @@ def _links(distinct: DataFrame, confirmed: Callable[[DataFrame], DataFrame]) ->
     parts = placed.groupBy("bucket", "root").agg(F.count("*").alias("n")).groupBy("bucket").agg(
         F.count("*").alias("parts"), F.max_by("root", F.struct("n", "root")).alias("largest")
     )
-    divided = saved(placed.join(parts.where("parts > 1"), "bucket").join(signatures, "id"), "divided")
+    divided = saved(
+        placed.join(parts.where("parts > 1"), "bucket").select(
+            "id", "bucket", "root", "largest", F.ceil(F.greatest(F.col("shingles") / _SHINGLES, F.col("members") / _MEMBERS)).alias("blocks")
+        ),
+        "divided",
+    )
+    known = _some_sets(docs, divided.select("id"), size).join(distinct.select("id", "signature", "bands"), "id")
+    whole = saved(divided.join(known, "id"), "divided-sets")
     rest = (
-        _blocks(divided.where("root != largest"), "these")
-        .join(_blocks(divided, "those"), "bucket")
-        .select("these", "those")
-        .mapInArrow(_alike, "a bigint, b bigint")
-        .distinct()
+        _blocks(whole.where("root != largest"), "these")
+        .join(_blocks(whole, "those"), "bucket")
+        .select("bucket", "these", "those")
+        .mapInArrow(partial(_connections, percent=percent), "a bigint, b bigint")
     )
-    return first.unionByName(confirmed(rest))
+    return first.unionByName(rest)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -182,8 +225,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     equal = ["n_shingles", "equal_1", "equal_2"]
     first = F.min(F.struct("id", "signature", "bands"))
     classes = saved(sketched.where("n_shingles > 0").groupBy(*equal).agg(first.alias("first")).select(*equal, "first.*"), "classes")
-    links = _links(classes, lambda pairs: _confirmed(pairs, docs, shingle, percent))
-    roots = connected_components(links)
+    roots = connected_components(_links(classes, docs, shingle, percent))
     named = classes.join(roots, classes["id"] == roots["node"], "left").select(*equal, F.coalesce("component", "id").alias("component"))
     return (
         sketched.select("id", *equal)
