@@ -8,7 +8,7 @@ edit distance has become Hamming distance. Keys made of a few random places each
 key with high probability, and the exact distance decides.
 
 A window within the allowed edits has a fixed least number of short word runs in common with its
-item. Windows with fewer runs that any item has can't match and are passed over.
+item. Windows with fewer runs that any item of their length has can't match and are passed over.
 """
 
 from __future__ import annotations
@@ -49,9 +49,24 @@ class Limits:
     @classmethod
     def of(cls, length: int, percent: int) -> Limits:
         edits = allowed_edits(length, percent)
-        # Each edit breaks ``run`` runs at most, and moves one more out of the window.
-        run = next((q for q in (3, 2) if length - q + 1 > edits * (q + 1)), 1)
-        return cls(length, edits, run, max(1, length - run + 1 - edits * (run + 1)))
+        # Each edit breaks ``run`` runs at most.
+        run = next((q for q in (3, 2) if length - q + 1 > edits * q), 1)
+        return cls(length, edits, run, max(1, length - run + 1 - edits * run))
+
+    def starts(self, shared: np.ndarray) -> np.ndarray:
+        """Where a window may start, given the sorted places of runs that an item of this length has.
+
+        The part of a text that matches has ``length + edits`` words at most.
+        """
+        if len(shared) < self.least:
+            return np.zeros(0, dtype=np.int64)
+        reach = self.length + self.edits - self.run
+        first, last = shared[: len(shared) - self.least + 1], shared[self.least - 1 :]
+        close = last - first <= reach
+        low, high = np.maximum(last[close] - reach, 0), first[close]
+        low[1:] = np.maximum(low[1:], high[:-1] + 1)
+        counts = np.maximum(high - low + 1, 0)
+        return np.repeat(low - np.concatenate([[0], np.cumsum(counts)[:-1]]), counts) + np.arange(counts.sum()) if len(low) else low
 
 
 def embed(windows: np.ndarray, walk: int) -> np.ndarray:
@@ -91,19 +106,26 @@ def _bit(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - _BITS)).astype(np.int64)
 
 
+def _of_length(grams: np.ndarray, length: int) -> np.ndarray:
+    """Word runs told apart by the length of the item that they are in."""
+    return mix(grams + np.uint64(length << 8))
+
+
 def _items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Words, keys and runs of every benchmark item that has words."""
     for batch in small_batches(batches):
         words = hash_words(batch.column("text"), PLAIN)
-        rows = []
-        for item, start, end in zip(batch.column("item_id").to_pylist(), words.bounds[:-1], words.bounds[1:], strict=True):
-            if end > start:
-                own = words.hashes[start:end]
-                grams = np.concatenate([runs(own, q) + np.uint64(q) for q in (1, 2, 3)])
-                rows.append((item, len(own), own.view(np.int64), window_keys(own[None])[0].view(np.int64), grams.view(np.int64)))
-        kinds = (pa.int64(), pa.int64(), *[pa.list_(pa.int64())] * 3)
-        columns = list(zip(*rows, strict=True)) or [()] * 5
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["item_id", "length", "item", "keys", "runs"])
+        lengths, items = np.diff(words.bounds), batch.column("item_id")
+        for length in np.unique(lengths[lengths > 0]):
+            rows = np.flatnonzero(lengths == length)
+            own = words.hashes[words.bounds[rows][:, None] + np.arange(length)]
+            keys = window_keys(own)
+            grams = [np.concatenate([runs(item, q) + np.uint64(q) for q in (1, 2, 3)]) for item in own]
+            grams = [np.concatenate([g, _of_length(g, int(length))]).view(np.int64) for g in grams]
+            lists = [pa.array(list(x), pa.list_(pa.int64())) for x in (own.view(np.int64), keys.view(np.int64), grams)]
+            yield pa.RecordBatch.from_arrays(
+                [items.take(pa.array(rows)), pa.array(lengths[rows]), *lists], ["item_id", "length", "item", "keys", "runs"]
+            )
 
 
 def _filter_words(items: DataFrame, column: str) -> list[int]:
@@ -126,19 +148,15 @@ def _windows(
     for batch in small_batches(batches):
         words = hash_words(batch.column("text"), PLAIN)
         ids = batch.column("id").to_numpy()
-        passed = {}
-        for q in sorted({x.run for x in limits}):
-            seen = np.zeros(len(words.hashes) + 1, dtype=np.int64)
-            grams = runs(words.hashes, q)
-            np.cumsum(run_flags[_bit(grams + np.uint64(q))], out=seen[1 : len(grams) + 1])
-            seen[len(grams) + 1 :] = seen[len(grams)]
-            passed[q] = seen
+        shared = {}
+        for q in {limit.run for limit in limits}:
+            grams = runs(words.hashes, q) + np.uint64(q)
+            places = np.flatnonzero(run_flags[_bit(grams)])
+            shared[q] = places, grams[places]
         rows = []
         for limit in limits:
-            seen, span = passed[limit.run], limit.length - limit.run + 1
-            if len(seen) <= span:
-                continue
-            starts = np.flatnonzero(seen[span:] - seen[:-span] >= limit.least)
+            places, grams = shared[limit.run]
+            starts = limit.starts(places[run_flags[_bit(_of_length(grams, limit.length))]])
             owner = np.searchsorted(words.bounds, starts, side="right") - 1
             inside = starts + limit.length <= words.bounds[owner + 1] + limit.edits
             starts, owner = starts[inside], owner[inside]
