@@ -29,7 +29,7 @@ from casepanel.llm.words import PLAIN, hash_words, mix, runs, small_batches
 WALKS, KEYS, PLACES = 12, 8, 3
 #: Bits of each of the two filters that windows pass before they leave their task.
 _BITS = 22
-_WINDOWS = 4096
+_WINDOWS = 2048
 
 
 def allowed_edits(length: int, percent: int) -> int:
@@ -69,15 +69,20 @@ class Limits:
         return np.repeat(low - np.concatenate([[0], np.cumsum(counts)[:-1]]), counts) + np.arange(counts.sum()) if len(low) else low
 
 
-def embed(windows: np.ndarray, walk: int) -> np.ndarray:
-    """The words that one random walk reads in each window (one a row), for three times its length."""
+def embed(windows: np.ndarray) -> np.ndarray:
+    """The words that each random walk reads in each window, for twice the window's length.
+
+    Windows are rows of word hashes. A walk has left most windows by then, and late steps agree less
+    often than early ones.
+    """
     count, length = windows.shape
     padded = np.concatenate([windows, np.zeros((count, 1), np.uint64)], axis=1)
-    at, rows = np.zeros(count, dtype=np.int64), np.arange(count)
-    read = np.empty((count, 3 * length), dtype=np.uint64)
-    for step in range(3 * length):
-        read[:, step] = padded[rows, at]
-        move = mix(read[:, step] + np.uint64((walk * 1_000_003 + step) * 2 + 1)) >> np.uint64(63)
+    at, rows = np.zeros((count, WALKS), dtype=np.int64), np.arange(count)[:, None]
+    read = np.empty((2 * length, count, WALKS), dtype=np.uint64)
+    coins = mix(np.arange(2 * length * WALKS, dtype=np.uint64)).reshape(2 * length, WALKS)
+    for step, coin in enumerate(coins):
+        read[step] = padded[rows, at]
+        move = mix(read[step] ^ coin) >> np.uint64(63)
         at = np.minimum(at + move.astype(np.int64), length)
     return read
 
@@ -85,17 +90,15 @@ def embed(windows: np.ndarray, walk: int) -> np.ndarray:
 def window_keys(windows: np.ndarray) -> np.ndarray:
     """All keys of each window: hashes of the words read at a few random steps of a walk."""
     count, length = windows.shape
-    keys = []
-    for walk in range(WALKS):
-        read = embed(windows, walk)
-        # Late steps agree less often, and the last ones read nothing.
-        steps = np.random.default_rng([length, walk]).integers(0, max(1, 2 * length), (KEYS, PLACES))
-        for k, places in enumerate(np.sort(steps, axis=1)):
-            key = np.full(count, np.uint64(length * 1000 + walk * KEYS + k))
-            for place in places:
-                key = mix(key ^ read[:, place]) + np.uint64(place)
-            keys.append(key)
-    return np.stack(keys, axis=1)
+    read = embed(windows)
+    steps = np.random.default_rng(length).integers(0, 2 * length, (KEYS, PLACES, WALKS))
+    keys = np.empty((count, KEYS, WALKS), dtype=np.uint64)
+    for k, places in enumerate(steps):
+        key = mix(np.arange(WALKS, dtype=np.uint64) + np.uint64((length * KEYS + k) * WALKS))
+        for place in places:
+            key = mix(key ^ read[place, :, np.arange(WALKS)].T) + place.astype(np.uint64)
+        keys[:, k] = key
+    return keys.reshape(count, -1)
 
 
 def _flags(words: list[int]) -> np.ndarray:
