@@ -221,7 +221,7 @@ def find_leaks(
     Words are runs of letters, digits and characters outside ASCII, A-Z taken as a-z. An item of n words
     is held where a part of the document is at most ``percent`` percent of n word edits away;
     edits are the fewest, end_word is where that part ends, counted from 0. Items and documents without
-    words have no matches; repeated rows count once.
+    words have no matches, nor have documents without an id; repeated rows count once.
     """
     items = saved(
         benchmark.select(F.col(item_col).cast("bigint").alias("item_id"), F.col(item_text_col).alias("text")).mapInArrow(
@@ -231,7 +231,7 @@ def find_leaks(
     )
     # One number for each length that items have.
     lengths = sorted(row["length"] for row in items.select("length").distinct().collect())
-    windows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).mapInArrow(
+    windows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).where("id is not null").mapInArrow(
         partial(
             _windows, limits=[Limits.of(n, percent) for n in lengths],
             known_runs=_filter_words(items, "runs"), known_keys=_filter_words(items, "keys"),
