@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casepanel.functions.values import checked_int
-from casepanel.operators.panel import dates_literal
+from casepanel.operators.panel import dates_literal, with_date_index
 
 # Relative standard deviation of the distinct-count sketches (1%; results within 5%).
 DISTINCT_RSD = 0.01
@@ -58,7 +58,7 @@ def approx_new_case_quantiles(sums: DataFrame, dates: list[dt.date]) -> DataFram
     days = dates_literal(dates)
     n = sums.select("state", "country").distinct().count()
     w = Window.partitionBy("state", "country").orderBy("idx")
-    nb = sums.withColumn("idx", F.array_position(days, F.col("recordDate")).cast("int")).select(
+    nb = with_date_index(sums, dates).select(
         "idx",
         F.col("confirmed").cast("bigint").alias("total"),
         F.lag("idx", 1, 0).over(w).alias("prev_idx"),

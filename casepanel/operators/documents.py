@@ -44,32 +44,34 @@ def shape_documents(deltas: DataFrame) -> DataFrame:
     )
 
 
+def panel_of(docs: DataFrame) -> DataFrame:
+    """Documents as panel rows, with the panel's column names and order."""
+    return docs.select(
+        "state", "country", "recordDate",
+        *[F.col(f"total{c}").alias(c.lower()) for c in ("Confirmed", "Deaths", "Recovered")],
+        "id", "newConfirmed", "newDeaths", "newRecovered",
+    )
+
+
 def upsert_by_identity(old: DataFrame, new: DataFrame) -> DataFrame:
     """The index after loading ``new`` documents over ``old`` contents.
 
-    One row per identity in either input: the new document where there is one (origin
-    ``new``), else the old one unchanged (``kept``). Both inputs are stacked and reduced
-    per identity in one aggregation, so each is read once and copies of an old document
-    collapse on the map side. Loading the same documents twice gives the same index.
+    One row per identity in either input, which each have it once: the new document where
+    there is one (origin ``new``), else the old one unchanged (``kept``). Loading the same
+    documents twice gives the same index.
     """
-    tagged = new.select(*DOCUMENT_FIELDS, F.lit(1).alias("_priority")).unionByName(
-        old.select(*DOCUMENT_FIELDS, F.lit(0).alias("_priority"))
-    )
-    best = tagged.groupBy(*IDENTITY).agg(
-        F.max_by(F.struct(*COMPARED, "_priority"), "_priority").alias("doc")
-    )
-    return best.select(
+    sides = [df.select(*IDENTITY, F.struct(*COMPARED).alias(name)) for df, name in ((old, "_old"), (new, "_new"))]
+    both = sides[0].join(sides[1], IDENTITY, "full").withColumn("doc", F.coalesce("_new", "_old"))
+    return both.select(
         *[F.col(f"doc.{f}").alias(f) if f in COMPARED else F.col(f) for f in DOCUMENT_FIELDS],
-        F.when(F.col("doc._priority") == 1, F.lit("new")).otherwise(F.lit("kept")).alias("origin"),
+        F.when(F.col("_new").isNotNull(), F.lit("new")).otherwise(F.lit("kept")).alias("origin"),
     )
 
 
 def changed_documents(old: DataFrame, new: DataFrame) -> DataFrame:
     """New documents that the old index lacks (``added``) or holds with another id or
     count (``updated``); identical documents are left out."""
-    previous = old.select(
-        *IDENTITY, F.struct(*COMPARED).alias("_old")
-    ).dropDuplicates(IDENTITY)
+    previous = old.select(*IDENTITY, F.struct(*COMPARED).alias("_old"))
     joined = new.join(previous, IDENTITY, "left")
     differs = F.struct(*COMPARED) != F.col("_old")
     change = F.when(F.col("_old").isNull(), F.lit("added")).when(differs, F.lit("updated"))

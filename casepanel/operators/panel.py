@@ -6,8 +6,9 @@ Plan shape, chosen so that the big input is shuffled once and the dense panel ne
    aggregation runs before the shuffle, so a location holding a large share of all lines
    (say, every county of one state) reaches the exchange as one row per map task and date.
 2. ``report_dates``: the distinct report dates. Their number is bounded by the calendar
-   (one per day of the reporting span), not by the data volume, and is checked against
-   :data:`MAX_REPORT_DATES` before it is used as a literal array in the plan.
+   (one per day of the reporting span), not by the data volume. They are a small table
+   that gives each observation the place of its date, and a literal array that gives a
+   place its date back.
 3. ``panel_rows``: the sparse sums are partitioned by location once; a window over each
    location's observed dates gives the previous and next observed report date, and every
    observed row then emits itself plus zero-filled rows for the report dates up to its next
@@ -32,9 +33,6 @@ KEY = ["state", "country", "recordDate"]
 COUNTS = ["confirmed", "deaths", "recovered"]
 NEW = {"confirmed": "newConfirmed", "deaths": "newDeaths", "recovered": "newRecovered"}
 
-# Upper bound on the number of distinct report dates (about 270 years of daily files).
-MAX_REPORT_DATES = 100_000
-
 
 def sum_by_location_day(clean: DataFrame) -> DataFrame:
     """Sums of the counts of clean report rows per location and report date, as bigint,
@@ -46,17 +44,8 @@ def sum_by_location_day(clean: DataFrame) -> DataFrame:
 
 
 def report_dates(frame: DataFrame) -> list[dt.date]:
-    """Sorted distinct ``recordDate`` values of a frame (bounded by the calendar, checked)."""
-    rows = (
-        frame.select("recordDate")
-        .distinct()
-        .orderBy("recordDate")
-        .limit(MAX_REPORT_DATES + 1)
-        .collect()
-    )
-    if len(rows) > MAX_REPORT_DATES:
-        raise ValueError(f"more than {MAX_REPORT_DATES} distinct report dates")
-    return [r[0] for r in rows]
+    """Sorted distinct ``recordDate`` values of a frame (one per day reported)."""
+    return [r[0] for r in frame.select("recordDate").distinct().orderBy("recordDate").collect()]
 
 
 def dates_literal(dates: list[dt.date]) -> Column:
@@ -66,6 +55,19 @@ def dates_literal(dates: list[dt.date]) -> Column:
     return F.array(*[F.lit(d) for d in dates])
 
 
+def with_date_index(frame: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """Adds ``idx``, the place of each row's ``recordDate`` among the report dates, from 1.
+
+    The dates are a small table, one row each, which the planner joins as it sees fit.
+    """
+    table = frame.sparkSession.range(1).select(F.posexplode(dates_literal(dates)).alias("_at", "_day"))
+    return (
+        frame.join(table, frame["recordDate"] == table["_day"])
+        .withColumn("idx", F.col("_at") + 1)
+        .drop("_at", "_day")
+    )
+
+
 def panel_rows(
     sums: DataFrame,
     dates: list[dt.date],
@@ -89,7 +91,7 @@ def panel_rows(
     def fit(value: Column, name: str) -> Column:
         return checked_int(value, name) if narrow else value.cast("bigint")
 
-    indexed = sums.withColumn("idx", F.array_position(days, F.col("recordDate")).cast("int"))
+    indexed = with_date_index(sums, dates)
     neighbours = indexed.select(
         *keys,
         "idx",
@@ -153,7 +155,7 @@ def carry_forward_deltas(sums: DataFrame, dates: list[dt.date]) -> DataFrame:
     n = len(dates)
     days = dates_literal(dates)
     w = Window.partitionBy(*LOCATION).orderBy("idx")
-    indexed = sums.withColumn("idx", F.array_position(days, F.col("recordDate")).cast("int"))
+    indexed = with_date_index(sums, dates)
     neighbours = indexed.select(
         *LOCATION,
         "idx",

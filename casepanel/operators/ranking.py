@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casepanel.operators.panel import dates_literal
+from casepanel.operators.panel import with_date_index
 from casepanel.session import checkpoint_dir
 
 # Bits of monotonically_increasing_id that hold the row number within a partition.
@@ -61,9 +61,8 @@ def sort_panel(deltas: DataFrame, locations: DataFrame, dates: list[dt.date]) ->
         [F.col("country").asc(), F.col("state").asc()],
         name="location_rank",
     )
-    day_index = F.array_position(dates_literal(dates), F.col("recordDate"))
-    positioned = deltas.join(ranked, ["state", "country"]).withColumn(
-        "position", (F.col("location_rank") - 1) * n + (F.lit(n) - day_index + 1)
+    positioned = with_date_index(deltas, dates).join(ranked, ["state", "country"]).withColumn(
+        "position", (F.col("location_rank") - 1) * n + (F.lit(n) - F.col("idx") + 1)
     )
     return positioned.select("position", *deltas.columns)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from casepanel.functions.dates import month_start, week_start
 from casepanel.functions.values import checked_int
-from casepanel.operators.panel import COUNTS, KEY, LOCATION, NEW, dates_literal, panel_rows
+from casepanel.operators.panel import COUNTS, KEY, LOCATION, NEW, dates_literal, panel_rows, with_date_index
 
 NEW_COLS = list(NEW.values())
 
@@ -196,7 +196,7 @@ def negative_revisions(sums: DataFrame, dates: list[dt.date]) -> DataFrame:
     n = len(dates)
     days = dates_literal(dates)
     w = Window.partitionBy(*LOCATION).orderBy("idx")
-    indexed = sums.withColumn("idx", F.array_position(days, F.col("recordDate")).cast("int"))
+    indexed = with_date_index(sums, dates)
     nb = indexed.select(
         *LOCATION,
         "idx",

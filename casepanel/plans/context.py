@@ -23,10 +23,12 @@ class ReportContext:
     root: str
     check_timestamps: bool = False
     as_of: dt.datetime | None = None
+    #: Report lines to use instead of the tables'.
+    given: DataFrame | None = None
 
     @cached_property
     def lines(self) -> DataFrame:
-        return read_report_tables(self.spark, self.root)
+        return read_report_tables(self.spark, self.root) if self.given is None else self.given
 
     @cached_property
     def classified(self) -> DataFrame:

@@ -9,7 +9,7 @@ Sinks:
 Either way the rejected lines are written, with their reason, to a quarantine table in the
 output folder. A missing or unknown sink name is an error and nothing is written.
 
-Run as ``python -m casepanel.plans.job SINK --tables DIR --out DIR [--index DIR]``.
+Run as ``python -m casepanel.plans.job SINK (--tables DIR | --reports FILES) --out DIR [--index DIR]``.
 """
 
 from __future__ import annotations
@@ -17,14 +17,22 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casepanel.operators import cleanse, documents
 from casepanel.plans.context import ReportContext
 from casepanel.session import build_session
 from casepanel.sinks import csv_export, search_index
+from casepanel.sources.reports import EIGHT, read_report_csv
 
 SINKS = ("csv", "es")
 
+# Types of the document fields.
+DOCUMENT_SCHEMA = (
+    "id int, recordDate date, state string, country string, totalConfirmed int, "
+    "newConfirmed int, totalDeaths int, newDeaths int, totalRecovered int, newRecovered int"
+)
+
 
 def check_sink(sink: str | None) -> str:
     """The sink name if it is known; a missing or unknown name raises before any work."""
@@ -69,20 +77,26 @@ def publish_index(
 def run(
     spark: SparkSession,
     sink: str | None,
-    tables: str,
+    tables: str | None,
     out_dir: str,
     index_dir: str | None = None,
     num_files: int | None = 1,
+    lines: DataFrame | None = None,
 ) -> str:
-    """Run the job for ``sink``; returns the folder holding the main output."""
+    """Run the job for ``sink``; returns the folder holding the main output.
+
+    Report lines come from ``lines`` if given, else from the tables.
+    """
     check_sink(sink)
-    ctx = ReportContext(spark, tables)
+    ctx = ReportContext(spark, tables or "", given=lines)
     if sink == "csv":
         return export_csv(ctx, out_dir, num_files)
     previous = (
         spark.read.parquet(index_dir)
         if index_dir
         else ctx.table("index_documents")
+        if tables
+        else spark.createDataFrame([], DOCUMENT_SCHEMA)
     )
     return publish_index(ctx, out_dir, previous)[2]
 
@@ -90,14 +104,17 @@ def run(
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("sink", nargs="?")
-    parser.add_argument("--tables", required=True, help="folder of report tables")
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables", help="folder of report tables")
+    source.add_argument("--reports", help="path or pattern of report CSV files")
     parser.add_argument("--out", required=True, help="output folder")
     parser.add_argument("--index", help="earlier index contents (parquet); default: the tables' index_documents")
     parser.add_argument("--files", type=int, default=1, help="CSV part files (0: keep partitioning)")
     args = parser.parse_args(argv)
     check_sink(args.sink)
     spark = build_session()
-    print(run(spark, args.sink, args.tables, args.out, args.index, args.files or None))
+    lines = read_report_csv(spark, args.reports).withColumn("layout", F.lit(EIGHT)) if args.reports else None
+    print(run(spark, args.sink, args.tables, args.out, args.index, args.files or None, lines))
 
 
 if __name__ == "__main__":

@@ -15,13 +15,7 @@ from casepanel.plans import job
 from casepanel.plans.context import ReportContext
 from casepanel.session import work_dir
 from casepanel.sinks import csv_export
-
-# Types of the document fields, for reading bulk files back.
-DOCUMENT_SCHEMA = (
-    "id int, recordDate date, state string, country string, totalConfirmed int, "
-    "newConfirmed int, totalDeaths int, newDeaths int, totalRecovered int, newRecovered int"
-)
-
+from casepanel.sources.reports import parse_report_files, read_table
 
 def export_deltas_csv(
     spark: SparkSession, root: str, sink: str = "csv", num_files: int | None = 1
@@ -46,7 +40,17 @@ def publish_deltas_index(spark: SparkSession, root: str, sink: str = "es") -> Da
     ctx = ReportContext(spark, root)
     out = work_dir(spark, "publish")
     _, bulk_path, _ = job.publish_index(ctx, out, ctx.table("index_documents"))
-    return spark.read.schema(DOCUMENT_SCHEMA).option("dateFormat", "yyyy-MM-dd").json(bulk_path)
+    return spark.read.schema(job.DOCUMENT_SCHEMA).option("dateFormat", "yyyy-MM-dd").json(bulk_path)
+
+
+def publish_report_files(spark: SparkSession, root: str, sink: str = "csv") -> DataFrame:
+    """Run the job on whole report files held as text (table ``report_files``); returns the panel
+    that was published, the same for both sinks."""
+    job.check_sink(sink)
+    lines = parse_report_files(read_table(spark, root, "report_files"))
+    path = job.run(spark, sink, None, work_dir(spark, "publish"), lines=lines)
+    published = csv_export.read_exported_deltas(spark, path, keep_id=True) if sink == "csv" else spark.read.parquet(path)
+    return documents.panel_of(published)
 
 
 def upsert_by_id(spark: SparkSession, root: str) -> DataFrame:

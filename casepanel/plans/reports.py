@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from casepanel.operators import approx, cleanse, labels, panel, rollups, validation
 from casepanel.plans.context import ReportContext
+from casepanel.plans.job import write_quarantine
+from casepanel.session import work_dir
 from casepanel.sources import reports as report_sources
 
 # Stand-in for a missing last-update time in reproducible runs.
@@ -20,8 +22,13 @@ DEFAULT_AS_OF = dt.datetime(2022, 1, 1, 0, 0, 0)
 
 
 def daily_deltas(spark: SparkSession, root: str) -> DataFrame:
-    """Totals and day-over-day changes for every location on every report date."""
-    return ReportContext(spark, root).deltas
+    """Totals and day-over-day changes for every location on every report date.
+
+    Rejected lines go to a quarantine table, with their reason.
+    """
+    ctx = ReportContext(spark, root)
+    write_quarantine(ctx, work_dir(spark, "deltas"))
+    return ctx.deltas
 
 
 def dense_panel(spark: SparkSession, root: str) -> DataFrame:
@@ -48,9 +55,9 @@ def clean_reports(spark: SparkSession, root: str, check_timestamps: bool = False
 def quarantine_rejected_lines(
     spark: SparkSession, root: str, check_timestamps: bool = False
 ) -> DataFrame:
-    """Every report line the panel leaves out, with the reason."""
+    """Every report line the panel leaves out, with the reason: the quarantine table, read back."""
     ctx = ReportContext(spark, root, check_timestamps, DEFAULT_AS_OF)
-    return cleanse.rejected_lines(ctx.classified)
+    return spark.read.parquet(write_quarantine(ctx, work_dir(spark, "rejected")))
 
 
 def distinct_locations(spark: SparkSession, root: str) -> DataFrame:

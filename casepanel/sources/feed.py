@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casepanel.sources.reports import CSV_OPTIONS
+
 FEED_COLUMNS = [
     "date",
     "country_or_region",
@@ -25,8 +27,7 @@ def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("nullValue", "\u0000")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
+        .options(**CSV_OPTIONS)
         .csv(path)
     )
     return as_text(df)

@@ -8,8 +8,7 @@ nulls only that field.
 
 from __future__ import annotations
 
-from pyspark.errors import PySparkNotImplementedError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,24 +62,28 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 SPREAD_KEYS = ["source_file", "province_state", "country_region"]
 
 
+#: Number of partitions to spread report lines over before cleaning; unset means as read.
+#: Worth setting where a table is one large row group, which a single task would clean.
+SPREAD_SETTING = "spark.casepanel.inputPartitions"
+
+
 def spread_input(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Spread a scan over the cluster when the reader splits it into fewer partitions
-    than the cluster runs tasks at once.
+    """Report lines spread by a hash of ``keys`` if the session asks for it.
 
-    A table stored as one large row group reads as a single task, which leaves every other
-    core idle during cleaning. Large inputs already arrive in many splits and are returned
-    unchanged (no shuffle). The hash partitioning is deterministic, so a recomputed
-    partition after a lost executor holds the same rows.
+    The hash partitioning is deterministic, so a recomputed partition after a lost executor
+    holds the same rows.
     """
-    try:
-        parallelism = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except (AttributeError, NotImplementedError, PySparkNotImplementedError):
-        # Remote (Spark Connect) sessions expose no partition counts; read as split.
-        return df
-    if splits >= parallelism:
-        return df
-    return df.repartition(parallelism, *keys)
+    partitions = df.sparkSession.conf.get(SPREAD_SETTING, None)
+    return df.repartition(int(partitions), *keys) if partitions else df
+
+
+# How report, feed and census files are written: quotes doubled inside quoted fields, spaces kept.
+CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def source_path() -> Column:
+    """The path of the file that a row was read from, as it is named: Spark encodes it."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
 
 
 def read_report_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -114,20 +117,33 @@ def read_report_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """
     df = (
         spark.read.schema(REPORT_CSV_SCHEMA)
-        .option("header", True)
-        .option("mode", "PERMISSIVE")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("multiLine", True)
+        .options(header=True, multiLine=True, **CSV_OPTIONS)
         .csv(path)
     )
     return df.select(
         *REPORT_CSV_SCHEMA.fieldNames(),
-        F.col("_metadata.file_path").alias("source_file"),
+        source_path().alias("source_file"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("file_modified"),
     ).withColumn("recordDate", report_date_from_path(F.col("source_file")))
 
 
+def parse_report_files(files: DataFrame) -> DataFrame:
+    """Report lines from whole files held as text: ``source_file``, ``file_modified``, ``content``.
+
+    Read like :func:`read_report_csv`, one line a row: the header is skipped, missing and empty fields
+    are null, and a count that is no whole number is null by itself.
+    """
+    line = F.explode(F.slice(F.split("content", "\r\n|\r|\n"), 2, F.length("content") + 1))
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in REPORT_CSV_SCHEMA)
+    fields = F.from_csv("line", schema, {"mode": "PERMISSIVE", **CSV_OPTIONS})
+    return (
+        files.select("source_file", "file_modified", line.alias("line"))
+        .where("line != ''")
+        .select(fields.alias("fields"), "source_file", "file_modified")
+        .select("source_file", "fields.*", "file_modified", F.lit(EIGHT).alias("layout"))
+    )
+
+
 def scan_daily_reports(lines: DataFrame) -> DataFrame:
     """Report lines in the positional eight-column order, with their file and report date.
 
@@ -149,10 +165,7 @@ def read_csv_inferred(spark: SparkSession, path: str | list[str]) -> DataFrame:
         spark.read.option("header", True)
         .option("inferSchema", True)
         .option("nullValue", "")
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("multiLine", True)
+        .options(multiLine=True, **CSV_OPTIONS)
         .csv(path)
-        .withColumn("source_file", F.col("_metadata.file_path"))
+        .withColumn("source_file", source_path())
     )

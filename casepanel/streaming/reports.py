@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from casepanel.operators import cleanse, panel
-from casepanel.sources.reports import REPORT_CSV_SCHEMA
+from casepanel.sources.reports import CSV_OPTIONS, REPORT_CSV_SCHEMA, source_path
 
 # Stored layout of report lines (the eight-column table layout).
 LINE_SCHEMA = T.StructType(
@@ -60,13 +60,11 @@ def read_report_stream(
     if fmt == "csv":
         raw = (
             reader.schema(REPORT_CSV_SCHEMA)
-            .option("header", True)
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
+            .options(header=True, multiLine=True, **CSV_OPTIONS)
             .csv(landing)
         )
         return raw.select(
-            F.col("_metadata.file_path").alias("source_file"),
+            source_path().alias("source_file"),
             *REPORT_CSV_SCHEMA.fieldNames(),
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("file_modified"),
         )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from casepanel.operators import documents
 from casepanel.plans.context import ReportContext
 
 
@@ -15,7 +16,16 @@ def test_panel_plan(spark, small_tables):
     assert "Python" not in text and "ArrowEval" not in text
     assert text.count("Window ") + text.count("Window [") >= 1
     assert "rangepartitioning" not in text
-    assert text.count("Exchange") == 1
+    # The sums are dealt by location once; the few report dates are sent to every task.
+    assert text.count("Exchange hashpartitioning") == 1
+    assert text.count("BroadcastExchange") == text.count("BroadcastHashJoin") == 1
+
+
+def test_index_merges_use_no_sorted_aggregates(spark, small_tables):
+    ctx = ReportContext(spark, small_tables)
+    old, new = ctx.table("index_documents"), documents.shape_documents(ctx.deltas)
+    for df in (documents.upsert_by_identity(old, new), documents.changed_documents(old, new)):
+        assert "SortAggregate" not in plan_text(df)
 
 
 def test_sums_plan_prunes_columns_and_aggregates_partially(spark, small_tables):
