@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from casepanel.functions.dates import report_date_from_path
 from casepanel.sources.census import NATION, STATE
+from casepanel.sources.reports import EIGHT, SIX
 
 RAW_VALUES = [
     "source_file",
@@ -46,15 +47,13 @@ def report_file_inventory(classified: DataFrame) -> DataFrame:
     Lines are first collapsed to distinct rows per file (which also gives the repeats),
     then summed per file.
     """
-    distinct_rows = classified.groupBy(*RAW_VALUES, "layout", "file_modified").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.first("reason").alias("reason"),
-        F.first("state").alias("state"),
-        F.first("country").alias("country"),
+    # Reason and location follow from a line's values, so as keys they split no group.
+    distinct_rows = classified.groupBy(*RAW_VALUES, "layout", "file_modified", "reason", "state", "country").agg(
+        F.count(F.lit(1)).alias("copies")
     )
     kept = F.col("reason").isNull()
     per_file = distinct_rows.groupBy("source_file").agg(
-        F.first("layout").alias("layout"),
+        F.max((F.col("layout") == SIX).cast("int")).alias("short"),
         F.sum("copies").alias("lines"),
         (F.sum("copies") - F.count(F.lit(1))).alias("repeated_lines"),
         F.coalesce(F.sum(F.when(~kept, F.col("copies"))), F.lit(0).cast("bigint")).alias(
@@ -67,7 +66,7 @@ def report_file_inventory(classified: DataFrame) -> DataFrame:
         "recordDate", report_date_from_path(F.col("source_file"))
     ).select(
         "source_file",
-        "layout",
+        F.when(F.col("short") == 1, SIX).otherwise(EIGHT).alias("layout"),
         "recordDate",
         "lines",
         "repeated_lines",

@@ -7,9 +7,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casepanel.operators import feed, validation
+from casepanel.operators import dashboard, feed, rollups, validation
+from casepanel.plans.context import ReportContext
+from casepanel.plans.job import write_quarantine
+from casepanel.session import work_dir
+from casepanel.sinks.csv_export import write_csv
 from casepanel.sources.census import conform_census
-from casepanel.sources.feed import as_text
+from casepanel.sources.feed import as_text, read_feed_csv
 from casepanel.sources.reports import read_table
 
 
@@ -72,3 +76,25 @@ def scan_population(spark: SparkSession, root: str) -> DataFrame:
 def census_total_check(spark: SparkSession, root: str) -> DataFrame:
     """The national total against the sum of the states and the District of Columbia."""
     return validation.census_total_check(scan_population(spark, root))
+
+
+def build_dashboard_feed(spark: SparkSession, root: str, num_files: int | None = None) -> DataFrame:
+    """The feed that the page loads, written as CSV from the published series and read back.
+
+    Rejected lines go to a quarantine table beside it. A page that loads a single file needs
+    ``num_files=1``.
+    """
+    ctx = ReportContext(spark, root)
+    out = work_dir(spark, "dashboard")
+    write_quarantine(ctx, out)
+    made = dashboard.dashboard_feed(
+        ctx.deltas, dashboard.location_coordinates(ctx.kept), dashboard.country_populations(_typed(spark, root))
+    )
+    write_csv(made, f"{out}/feed", num_files)
+    return read_feed_csv(spark, f"{out}/feed")
+
+
+def compare_feed_with_series(spark: SparkSession, root: str) -> DataFrame:
+    """Totals per country and date in the feed and in the published series, side by side."""
+    ctx = ReportContext(spark, root)
+    return dashboard.compare_feed_with_series(rollups.country_daily_totals(ctx.stable_sums, ctx.dates), _typed(spark, root))

@@ -15,6 +15,7 @@ Run as ``python -m casepanel.plans.job SINK (--tables DIR | --reports FILES) --o
 from __future__ import annotations
 
 import argparse
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,13 +28,6 @@ from casepanel.sources.reports import EIGHT, read_report_csv
 
 SINKS = ("csv", "es")
 
-# Types of the document fields.
-DOCUMENT_SCHEMA = (
-    "id int, recordDate date, state string, country string, totalConfirmed int, "
-    "newConfirmed int, totalDeaths int, newDeaths int, totalRecovered int, newRecovered int"
-)
-
-
 def check_sink(sink: str | None) -> str:
     """The sink name if it is known; a missing or unknown name raises before any work."""
     if sink not in SINKS:
@@ -74,6 +68,15 @@ def publish_index(
     return docs, bulk_path, index_path
 
 
+@dataclass(frozen=True)
+class Connector:
+    """A Spark data source that takes search documents: its name, where they go, its options."""
+
+    fmt: str
+    target: str
+    options: dict[str, str] = field(default_factory=dict)
+
+
 def run(
     spark: SparkSession,
     sink: str | None,
@@ -82,10 +85,12 @@ def run(
     index_dir: str | None = None,
     num_files: int | None = 1,
     lines: DataFrame | None = None,
+    connector: Connector | None = None,
 ) -> str:
     """Run the job for ``sink``; returns the folder holding the main output.
 
-    Report lines come from ``lines`` if given, else from the tables.
+    Report lines come from ``lines`` if given, else from the tables. With a ``connector``, the
+    ``es`` sink also hands it this run's documents.
     """
     check_sink(sink)
     ctx = ReportContext(spark, tables or "", given=lines)
@@ -96,9 +101,12 @@ def run(
         if index_dir
         else ctx.table("index_documents")
         if tables
-        else spark.createDataFrame([], DOCUMENT_SCHEMA)
+        else spark.createDataFrame([], search_index.DOCUMENT_SCHEMA)
     )
-    return publish_index(ctx, out_dir, previous)[2]
+    _, bulk_path, index_path = publish_index(ctx, out_dir, previous)
+    if connector:
+        search_index.send_documents(search_index.read_bulk_documents(spark, bulk_path), connector.fmt, connector.target, connector.options)
+    return index_path
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -110,11 +118,17 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", required=True, help="output folder")
     parser.add_argument("--index", help="earlier index contents (parquet); default: the tables' index_documents")
     parser.add_argument("--files", type=int, default=1, help="CSV part files (0: keep partitioning)")
+    parser.add_argument("--connector", help="Spark data source that takes the documents of sink es")
+    parser.add_argument("--target", help="where the connector puts them")
+    parser.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="option of the connector")
     args = parser.parse_args(argv)
     check_sink(args.sink)
+    if bool(args.connector) != bool(args.target):
+        parser.error("--connector and --target go together")
+    connector = Connector(args.connector, args.target, dict(o.split("=", 1) for o in args.option)) if args.connector else None
     spark = build_session()
     lines = read_report_csv(spark, args.reports).withColumn("layout", F.lit(EIGHT)) if args.reports else None
-    print(run(spark, args.sink, args.tables, args.out, args.index, args.files or None, lines))
+    print(run(spark, args.sink, args.tables, args.out, args.index, args.files or None, lines, connector))
 
 
 if __name__ == "__main__":

@@ -14,7 +14,7 @@ from casepanel.operators.documents import DOCUMENT_FIELDS
 from casepanel.plans import job
 from casepanel.plans.context import ReportContext
 from casepanel.session import work_dir
-from casepanel.sinks import csv_export
+from casepanel.sinks import csv_export, search_index
 from casepanel.sources.reports import parse_report_files, read_table
 
 def export_deltas_csv(
@@ -40,7 +40,7 @@ def publish_deltas_index(spark: SparkSession, root: str, sink: str = "es") -> Da
     ctx = ReportContext(spark, root)
     out = work_dir(spark, "publish")
     _, bulk_path, _ = job.publish_index(ctx, out, ctx.table("index_documents"))
-    return spark.read.schema(job.DOCUMENT_SCHEMA).option("dateFormat", "yyyy-MM-dd").json(bulk_path)
+    return search_index.read_bulk_documents(spark, bulk_path)
 
 
 def publish_report_files(spark: SparkSession, root: str, sink: str = "csv") -> DataFrame:

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casepanel.operators import approx, cleanse, labels, panel, rollups, validation
+from casepanel.operators import approx, cleanse, dashboard, labels, panel, rollups, validation
 from casepanel.plans.context import ReportContext
 from casepanel.plans.job import write_quarantine
 from casepanel.session import work_dir
@@ -42,6 +42,11 @@ def carry_forward_deltas(spark: SparkSession, root: str) -> DataFrame:
     return panel.carry_forward_deltas(ctx.stable_sums, ctx.dates)
 
 
+def seven_day_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Each location's new cases and deaths over seven days, with the seven days before."""
+    return dashboard.seven_day_trend(carry_forward_deltas(spark, root))
+
+
 def sum_by_location_day(spark: SparkSession, root: str) -> DataFrame:
     """Sums per location and report date, as reported, without filling gaps."""
     return ReportContext(spark, root).stable_sums

@@ -73,9 +73,12 @@ def write_deltas_csv(deltas: DataFrame, path: str, num_files: int | None = 1) ->
     file expect). Pass ``None`` to keep the panel's own partitioning, which writes in
     parallel without a final shuffle; that is the setting for large panels.
     """
-    out = export_frame(deltas)
-    if num_files is not None:
-        out = out.repartition(num_files)
+    write_csv(export_frame(deltas), path, num_files)
+
+
+def write_csv(frame: DataFrame, path: str, num_files: int | None = None) -> None:
+    """Overwrite ``path`` with ``frame`` as CSV part files, each with a header line."""
+    out = frame if num_files is None else frame.repartition(num_files)
     out.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
 
 

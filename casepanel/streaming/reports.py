@@ -18,6 +18,8 @@ files older than the bound are dropped from the running totals.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,14 +116,39 @@ def start_daily_sums(
         .foreachBatch(_epoch_writer(f"{base}/sums"))
         .option("checkpointLocation", f"{ckpt}/sums")
     ).start()
-    rejected = cleanse.rejected_lines(cleanse.classify_lines(lines))
-    quarantine_query = trigger(
-        rejected.writeStream.format("parquet")
-        .option("path", f"{base}/quarantine")
-        .option("checkpointLocation", f"{ckpt}/quarantine")
+    return [sums_query, _start_quarantine(lines, base, ckpt, available_now)]
+
+
+def _start_quarantine(lines: DataFrame, out: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Write rejected lines, with their reason, to ``out/quarantine``."""
+    writer = (
+        cleanse.rejected_lines(cleanse.classify_lines(lines))
+        .writeStream.format("parquet")
+        .option("path", f"{out}/quarantine")
+        .option("checkpointLocation", f"{checkpoint}/quarantine")
         .outputMode("append")
-    ).start()
-    return [sums_query, quarantine_query]
+    )
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def _with_next(days: set[dt.date], dates: list[dt.date]) -> list[dt.date]:
+    """``days`` and the report date after each, whose changes refer to it."""
+    return [day for i, day in enumerate(dates) if day in days or (i and dates[i - 1] in days)]
+
+
+def _rows_on(sums: DataFrame, locations: DataFrame, wanted: list[dt.date], dates: list[dt.date]) -> DataFrame:
+    """Panel rows of ``locations`` on some of the report dates, from the sums of these dates and of
+    the one before each.
+
+    Every location gets an empty line on the first of them, so that those without sums have rows too.
+    """
+    chosen = set(wanted)
+    needed = [day for i, day in enumerate(dates) if day in chosen or dates[i + 1 : i + 2] and dates[i + 1] in chosen]
+    own = sums.where(F.col("recordDate").isin(needed)).join(locations, panel.LOCATION, "left_semi")
+    values = [*panel.COUNTS, "lines"]
+    blank = locations.select(*panel.LOCATION, F.lit(needed[0]).alias("recordDate"), *[F.lit(0).cast("bigint").alias(c) for c in values])
+    filled = own.unionByName(blank).groupBy(*SUM_KEY).agg(*[F.sum(c).alias(c) for c in values])
+    return panel.panel_rows(filled, needed).where(F.col("recordDate").isin(wanted))
 
 
 def _deltas_writer(out: str):
@@ -129,33 +156,33 @@ def _deltas_writer(out: str):
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
+
+        def first_seen(name: str, values: DataFrame) -> tuple[DataFrame, DataFrame]:
+            """What earlier epochs had of ``values``' kind, and what this one adds, which is written."""
+            path = f"{base}/{name}"
+            known = spark.read.parquet(path).where(F.col("epoch") < epoch_id).drop("epoch") if epoch_id else values.limit(0)
+            values.join(known, values.columns, "left_anti").write.mode("overwrite").parquet(f"{path}/epoch={epoch_id}")
+            return known, spark.read.parquet(f"{path}/epoch={epoch_id}")
+
         batch.write.mode("overwrite").parquet(f"{base}/sums/epoch={epoch_id}")
+        changed = spark.read.parquet(f"{base}/sums/epoch={epoch_id}")
+        touched = changed.select(*panel.LOCATION).distinct()
+        known, arrived = first_seen("locations", touched)
+        old_dates, new_dates = (panel.report_dates(d) for d in first_seen("panel_dates", changed.select("recordDate").distinct()))
+        dates = sorted({*old_dates, *new_dates})
+
         sums = current_rows(spark, f"{base}/sums", SUM_KEY).select(*SUM_KEY, *panel.COUNTS, "lines")
-        dates = panel.report_dates(sums)
-        try:
-            known = set(
-                r[0]
-                for r in spark.read.parquet(f"{base}/panel_dates")
-                .where(F.col("epoch") < epoch_id)
-                .groupBy("epoch")
-                .agg(F.collect_list("recordDate").alias("d"))
-                .orderBy(F.desc("epoch"))
-                .limit(1)
-                .select(F.explode("d"))
-                .collect()
-            )
-        except AnalysisException:
-            known = set()
-        if set(dates) == known:
-            # Only the locations this batch touched change: their totals on the dates
-            # they reported and the changes on the following dates.
-            touched = batch.select("state", "country").distinct()
-            sums = sums.join(touched, ["state", "country"], "left_semi")
-        rows = panel.daily_deltas(panel.panel_rows(sums, dates))
-        rows.write.mode("overwrite").parquet(f"{base}/deltas/epoch={epoch_id}")
-        spark.createDataFrame([(d,) for d in dates], "recordDate date").write.mode(
-            "overwrite"
-        ).parquet(f"{base}/panel_dates/epoch={epoch_id}")
+        # New locations have a row on every date, touched ones change where they reported, and
+        # all others only have new dates to add.
+        rows = panel.panel_rows(sums.join(arrived, panel.LOCATION, "left_semi"), dates)
+        parts = [
+            (known.join(touched, panel.LOCATION, "left_semi"), set(panel.report_dates(changed))),
+            (known.join(touched, panel.LOCATION, "left_anti"), set(new_dates)),
+        ]
+        for locations, days in parts:
+            if days:
+                rows = rows.unionByName(_rows_on(sums, locations, _with_next(days, dates), dates))
+        panel.daily_deltas(rows).write.mode("overwrite").parquet(f"{base}/deltas/epoch={epoch_id}")
 
     return write
 
@@ -168,25 +195,27 @@ def start_daily_deltas(
     fmt: str = "parquet",
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-) -> StreamingQuery:
-    """Start a stream that keeps the delta panel current as files arrive.
-
-    Each micro-batch updates the sums, then rewrites the panel rows of the locations it
-    touched (a late file changes its date's totals and the next date's changes); a batch
-    that brings a new report date rewrites every location, which all gain a row. Outputs
-    are written per epoch with overwrite, so a replayed batch rewrites the same folders.
-    Read the panel with :func:`current_deltas`.
+) -> list[StreamingQuery]:
+    """Start a stream that keeps the delta panel current as files arrive, and the quarantine
+    stream of rejected lines.
+
+    Each micro-batch updates the sums, then writes the panel rows that change: a new report date
+    adds a row for every location, a late file changes its date and the next one where it
+    reports, and a new location has a row on every date. Outputs are written per epoch with
+    overwrite, so a replayed batch rewrites the same folders. Read the panel with
+    :func:`current_deltas` and fold old epochs with :func:`compact_deltas`.
     """
     lines = read_report_stream(spark, landing, fmt, max_files_per_trigger)
+    base, ckpt = out.rstrip("/"), checkpoint.rstrip("/")
     writer = (
         daily_sums(lines)
         .writeStream.outputMode("update")
-        .foreachBatch(_deltas_writer(out))
-        .option("checkpointLocation", f"{checkpoint.rstrip('/')}/deltas")
+        .foreachBatch(_deltas_writer(base))
+        .option("checkpointLocation", f"{ckpt}/deltas")
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return [writer.start(), _start_quarantine(lines, base, ckpt, available_now)]
 
 
 def _latest_base(spark: SparkSession, compacted: str) -> int | None:
@@ -253,6 +282,12 @@ def compact_sums(spark: SparkSession, out: str) -> int | None:
     return compact(spark, f"{out.rstrip('/')}/sums", SUM_KEY)
 
 
+def compact_deltas(spark: SparkSession, out: str) -> int | None:
+    """Compact the panel and the sums written by :func:`start_daily_deltas`."""
+    compact_sums(spark, out)
+    return compact(spark, f"{out.rstrip('/')}/deltas", SUM_KEY)
+
+
 def current_sums(spark: SparkSession, out: str) -> DataFrame:
     """Current per-location, per-date sums maintained by :func:`start_daily_sums`."""
     return current_rows(spark, f"{out.rstrip('/')}/sums", SUM_KEY).select(

@@ -36,6 +36,15 @@ def test_es_sink_is_idempotent(spark, small_tables, scratch):
     assert old.select(*keys).join(a.select(*keys), keys, "left_anti").count() == 0
 
 
+def test_connector_takes_the_documents(spark, small_tables, scratch):
+    """A file format stands in for a search engine's connector."""
+    given = job.Connector("json", f"{scratch}/sent", {"dateFormat": "dd.MM.yyyy"})
+    index = spark.read.parquet(job.run(spark, "es", small_tables, f"{scratch}/out", connector=given))
+    sent = spark.read.json(given.target)
+    assert set(sent.columns) == set(DOCUMENT_FIELDS) and sent.where("recordDate rlike '^[0-9]{2}[.]'").count() == sent.count()
+    assert sent.count() == ReportContext(spark, small_tables).deltas.count() <= index.count()
+
+
 def test_report_files_to_both_sinks(spark, scratch):
     """Made-up files: doubled quotes, a comma label, a short line, text for a count, odd names."""
     header = "Province/State,Country/Region,Last Update,Confirmed,Deaths,Recovered,Latitude,Longitude\n"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from casepanel.operators import documents
+from casepanel.operators import documents, validation
 from casepanel.plans.context import ReportContext
 
 
@@ -28,6 +28,10 @@ def test_index_merges_use_no_sorted_aggregates(spark, small_tables):
         assert "SortAggregate" not in plan_text(df)
 
 
+def test_file_inventory_uses_no_sorted_aggregates(spark, small_tables):
+    assert "SortAggregate" not in plan_text(validation.report_file_inventory(ReportContext(spark, small_tables).classified))
+
+
 def test_sums_plan_prunes_columns_and_aggregates_partially(spark, small_tables):
     ctx = ReportContext(spark, small_tables)
     text = ctx.sums._jdf.queryExecution().executedPlan().toString()

@@ -49,13 +49,42 @@ def test_incremental_deltas_equal_batch(spark, scratch):
     landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
     for k, rows in enumerate(WAVES):
         spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{landing}/wave-{k}")
-        streams.start_daily_deltas(spark, f"{landing}/*", out, ckpt).awaitTermination()
+        for q in streams.start_daily_deltas(spark, f"{landing}/*", out, ckpt):
+            q.awaitTermination()
+        if k == 1:
+            assert streams.compact_deltas(spark, out) is not None
     all_lines = spark.createDataFrame([r for rows in WAVES for r in rows], SCHEMA)
     sums = panel.sum_by_location_day(cleanse.clean_reports(cleanse.classify_lines(all_lines)))
     batch = panel.daily_deltas(panel.panel_rows(sums, panel.report_dates(sums)))
     got = streams.current_deltas(spark, out)
     assert got.count() == 3 * 4
     assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
+    quarantine = spark.read.parquet(f"{out}/quarantine")
+    assert sorted((r["source_file"], r["reason"]) for r in quarantine.collect()) == [("r/03-03-2020.csv", "bad_locality"), ("r/notes.csv", "bad_file_name")]
+
+
+def test_a_new_date_writes_a_row_for_each_location(spark, scratch):
+    """Days in order, then a day that was skipped, then a late line and a new location."""
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    places = [f"Place {i}" for i in range(20)]
+    every = lambda day, n: [line(f"r/03-{day:02d}-2020.csv", p, "US", n) for p in places]
+    waves = [
+        sum((every(day, day) for day in (1, 2, 3, 4, 6)), []), every(7, 9), every(5, 3)[:10],
+        every(2, 1)[:1], [line("r/03-03-2020.csv", "Elsewhere", "US", 5)],
+    ]
+    # The skipped day also changes the one after it; a new location has a row on all seven.
+    expected = [20 * 5, 20, 40, 2, 7]
+    for rows in waves:
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(f"{landing}/all")
+        for q in streams.start_daily_deltas(spark, f"{landing}/*", out, ckpt):
+            q.awaitTermination()
+    written = spark.read.parquet(f"{out}/deltas").groupBy("epoch").count().orderBy("epoch").collect()
+    assert [r["count"] for r in written] == expected
+    lines = spark.createDataFrame([r for rows in waves for r in rows], SCHEMA)
+    sums = panel.sum_by_location_day(cleanse.clean_reports(cleanse.classify_lines(lines)))
+    batch = panel.daily_deltas(panel.panel_rows(sums, panel.report_dates(sums)))
+    got = streams.current_deltas(spark, out)
+    assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
 
 
 def test_lateness_bound_finalizes_and_drops_late_files(spark, scratch):
