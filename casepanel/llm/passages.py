@@ -77,7 +77,8 @@ def repeated_spans(docs: DataFrame, sentences: int = SENTENCES, least: int = WOR
         docs.mapInArrow(partial(_spans, sentences=sentences, least=least), "id bigint, start int, end int, hash bigint"), "spans"
     )
     first = found.groupBy("hash").agg(F.min(F.struct("id", "start")).alias("first"), F.max(F.struct("id", "start")).alias("last"))
-    repeated = first.where("first != last").select("hash", "first")
+    # Written, so that both sides of the join are dealt anew and a passage that everyone copies can be split.
+    repeated = saved(first.where("first != last").select("hash", "first"), "repeated-spans")
     return found.join(repeated, "hash").where(F.struct("id", "start") != F.col("first")).select("id", "start", "end", F.col("first.id").alias("first_id"))
 
 
