@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casepanel.llm.tables import saved
+
 
 @dataclass(frozen=True)
 class Kind:
@@ -95,14 +97,12 @@ def candidates(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return out.withColumn("__spans", F.array_sort(F.concat("__sure", loose))).drop("__sure", *[f"__found{i}" for i in range(4)])
 
 
-def ownership(found: DataFrame, id_col: str, owner_col: str) -> DataFrame:
+def ownership(found: DataFrame) -> DataFrame:
     """For each candidate's hash: in how many documents and with how many owners it stands.
 
     Counted document by document first, so that a value copied everywhere arrives counted.
     """
-    each = found.select(
-        F.col(id_col).alias("document"), F.col(owner_col).alias("owner"), F.explode("__spans").alias("span")
-    ).select("document", "owner", F.sha2("span.value", 256).alias("hash"))
+    each = found.select("id", "owner", F.explode("spans.hash").alias("hash"))
     by_owner = each.distinct().groupBy("hash", "owner").agg(F.count("*").alias("n"))
     return by_owner.groupBy("hash").agg(F.count("*").alias("owners"), F.sum("n").alias("documents"))
 
@@ -115,29 +115,39 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     stand with ``public_owners`` owners or more. ``public`` tells for each span whether it does. A
     null owner is an owner like any other, a null text has no spans, and repeated rows count once.
     """
-    found = candidates(docs.select(F.col(id_col), F.col(owner_col), F.col(text_col)), text_col).drop(text_col)
-    return _with_ownership(found, id_col, owner_col, public_owners).select(id_col, "spans")
-
-
-def _with_ownership(found: DataFrame, id_col: str, owner_col: str, public_owners: int) -> DataFrame:
-    owned = ownership(found, id_col, owner_col)
-    # A document's few candidates are looked up and put together again; texts don't move.
-    told = (
-        found.where(F.size("__spans") > 0)
-        .select(F.col(id_col).alias("__id"), F.explode("__spans").alias("span"))
-        .withColumn("hash", F.sha2("span.value", 256))
-        .join(owned, "hash", "left")
-        .select("__id", "span", (F.col("owners") >= public_owners).alias("public"))
-        .where((F.col("span.kind") < 3) | ~F.col("public"))
-        .groupBy("__id")
-        .agg(F.array_sort(F.collect_set(F.struct("span.start", "span.kind", "span.end", "public"))).alias("spans"))
+    hashed = F.transform(
+        "__spans", lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"), F.sha2(s["value"], 256).alias("hash"))
     )
+    # The texts are searched once; what is written has no credential in it.
+    found = saved(
+        candidates(docs.select(F.col(id_col), F.col(owner_col), F.col(text_col)), text_col)
+        .where(F.size("__spans") > 0)
+        .select(F.col(id_col).alias("id"), F.col(owner_col).alias("owner"), hashed.alias("spans")),
+        "candidates",
+    )
+    told = _reported(found, public_owners)
     names = F.array(*[F.lit(k.name) for k in KINDS])
     spans = F.transform(
-        F.coalesce("spans", F.array()),
+        F.coalesce("__told", F.array()),
         lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.get(names, s["kind"]).alias("kind"), s["public"].alias("public")),
     )
-    return found.drop("__spans").join(told, F.col(id_col) == F.col("__id"), "left").withColumn("spans", spans).drop("__id")
+    return docs.select(F.col(id_col)).join(told, F.col(id_col).eqNullSafe(F.col("__id")), "left").select(id_col, spans.alias("spans"))
+
+
+def _reported(found: DataFrame, public_owners: int) -> DataFrame:
+    """__id and __told, the spans to report, of the documents that have some.
+
+    The owners of each value are written, so that a value that everyone copies can be split in the join.
+    """
+    return (
+        found.select(F.col("id").alias("__id"), F.explode("spans").alias("span"))
+        .withColumn("hash", F.col("span.hash"))
+        .join(saved(ownership(found), "owners"), "hash")
+        .select("__id", "span", (F.col("owners") >= public_owners).alias("public"))
+        .where((F.col("span.kind") < 3) | ~F.col("public"))
+        .groupBy("__id")
+        .agg(F.array_sort(F.collect_set(F.struct("span.start", "span.kind", "span.end", "public"))).alias("__told"))
+    )
 
 
 def mask(text: Column, spans: Column) -> Column:
