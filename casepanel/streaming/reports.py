@@ -316,6 +316,25 @@ def latest_totals(sums: DataFrame) -> DataFrame:
     )
 
 
+def _dated_lines(lines: DataFrame) -> DataFrame:
+    """Kept lines with ``event_time``, the day that the watermark follows.
+
+    That is the report date, or the day on which the file was written if it is earlier: a file
+    misnamed with a future date can't end the wait for others.
+    """
+    day = F.least(F.col("recordDate"), F.to_date("file_modified"))
+    return cleanse.kept_lines(cleanse.classify_lines(lines)).select(
+        *SUM_KEY,
+        *[F.coalesce(F.col(c).cast("bigint"), F.lit(0)).alias(c) for c in panel.COUNTS],
+        F.lit(1).cast("bigint").alias("lines"),
+        day.cast("timestamp").alias("event_time"),
+    )
+
+
+def _summed(frame: DataFrame, keys: list[str]) -> DataFrame:
+    return frame.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in [*panel.COUNTS, "lines"]])
+
+
 def start_finalized_sums(
     spark: SparkSession,
     landing: str,
@@ -330,21 +349,11 @@ def start_finalized_sums(
     ``lateness_days`` behind the newest report date is expected.
 
     The watermark bounds the state kept: a (location, date) group is emitted once and then
-    dropped from the state store; lines of dates already behind the watermark are ignored.
+    dropped from the state store; lines of dates already behind the watermark are left out, and
+    :func:`late_sums` tells which.
     """
     lines = read_report_stream(spark, landing, fmt, max_files_per_trigger)
-    clean = cleanse.clean_reports(cleanse.classify_lines(lines)).withColumn(
-        "event_time", F.col("recordDate").cast("timestamp")
-    )
-    finalized = (
-        clean.withWatermark("event_time", f"{lateness_days} days")
-        .groupBy("state", "country", "recordDate", "event_time")
-        .agg(
-            *[F.sum(c).cast("bigint").alias(c) for c in panel.COUNTS],
-            F.count(F.lit(1)).alias("lines"),
-        )
-        .drop("event_time")
-    )
+    finalized = _summed(_dated_lines(lines).withWatermark("event_time", f"{lateness_days} days"), [*SUM_KEY, "event_time"])
     writer = (
         finalized.writeStream.outputMode("append")
         .format("parquet")
@@ -356,7 +365,24 @@ def start_finalized_sums(
     return writer.start()
 
 
+def late_sums(lines: DataFrame, out: str) -> DataFrame:
+    """What the lateness bound left out of ``lines``, all report lines that have arrived.
+
+    One row per location, report date and ``event_time`` with lines that came too late: their sums,
+    their number, and the reason ``too_late``. A late line shows as soon as its date or a later one is final.
+    """
+    final = lines.sparkSession.read.parquet(f"{out.rstrip('/')}/finalized")
+    counted = [(-F.col(c)).alias(c) for c in [*panel.COUNTS, "lines"]]
+    left = _dated_lines(lines).unionByName(final.select(*SUM_KEY, *counted, "event_time"))
+    newest = final.agg(F.max("event_time")).first()[0]
+    return (
+        _summed(left.where(F.col("event_time") <= F.lit(newest)), [*SUM_KEY, "event_time"])
+        .where("lines > 0")
+        .withColumn("reason", F.lit("too_late"))
+    )
+
+
 def finalized_deltas(spark: SparkSession, out: str) -> DataFrame:
     """The delta panel over the dates finalised so far."""
-    sums = spark.read.parquet(f"{out.rstrip('/')}/finalized")
+    sums = _summed(spark.read.parquet(f"{out.rstrip('/')}/finalized"), SUM_KEY)
     return panel.daily_deltas(panel.panel_rows(sums, panel.report_dates(sums)))

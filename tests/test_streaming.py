@@ -87,20 +87,26 @@ def test_a_new_date_writes_a_row_for_each_location(spark, scratch):
     assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
 
 
-def test_lateness_bound_finalizes_and_drops_late_files(spark, scratch):
+def test_lateness_bound_finalizes_and_tells_late_files(spark, scratch):
     landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
     days = [dt.date(2020, 3, d) for d in range(1, 11)]
-    on_time = [
-        [line(f"r/{d:%m-%d-%Y}.csv", "Hubei", "China", 10 * d.day)] for d in days
-    ]
-    # A file for 1 March arriving after 10 March: beyond a 2-day bound, so ignored.
-    late = [line("r/03-01-2020.csv", "Hubei", "China", 1000)]
-    for k, rows in enumerate([*on_time, late]):
+
+    def report(day, written, confirmed):
+        return [(*line(f"r/{day:%m-%d-%Y}.csv", "Hubei", "China", confirmed)[:-1], dt.datetime(2020, 3, written, 20))]
+
+    waves = [report(d, d.day, 10 * d.day) for d in days]
+    # A file that is misnamed with a date in 2021 is written on 4 March; the days after it still count.
+    waves.insert(4, report(dt.date(2021, 3, 4), 4, 7))
+    # A file for 1 March arriving after 10 March: beyond a 2-day bound.
+    waves.append(report(days[0], 10, 1000))
+    for k, rows in enumerate(waves):
         spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{landing}/wave-{k:03d}")
         streams.start_finalized_sums(spark, f"{landing}/*", out, ckpt, lateness_days=2).awaitTermination()
     final = {r.recordDate: r.confirmed for r in spark.read.parquet(f"{out}/finalized").collect()}
     # Dates at least the bound behind the newest date are final, with on-time lines only.
-    assert final and max(final) <= days[-1] - dt.timedelta(days=2)
-    assert all(final[d] == 10 * d.day for d in final)
-    deltas = streams.finalized_deltas(spark, out)
-    assert {r.newConfirmed for r in deltas.collect()} <= {10}
+    assert final.pop(dt.date(2021, 3, 4)) == 7
+    assert final == {d: 10 * d.day for d in days[:8]}
+    late = streams.late_sums(spark.createDataFrame([r for rows in waves for r in rows], SCHEMA), out).collect()
+    assert [(r["state"], r["recordDate"], r["confirmed"], r["lines"], r["reason"]) for r in late] == [("Hubei", days[0], 1000, 1, "too_late")]
+    deltas = {r.recordDate: r.newConfirmed for r in streams.finalized_deltas(spark, out).collect()}
+    assert deltas == {**{d: 10 for d in days[:8]}, dt.date(2021, 3, 4): 7 - 80}
