@@ -161,6 +161,26 @@ def test_every_prefix_has_its_own_token_count(text):
         assert counter.fits(words, counts, budget) == max(i for i, n in enumerate(expected) if n <= budget)
 
 
+def test_a_long_text_without_spaces_is_not_encoded_over_and_over(monkeypatch):
+    class Metered(sentencepiece.SentencePieceProcessor):
+        seen = 0
+
+        def encode(self, texts, **options):
+            Metered.seen += len(texts) if isinstance(texts, str) else sum(map(len, texts))
+            assert Metered.seen < 2_000_000
+            return super().encode(texts, **options)
+
+    model = sentencepiece.SentencePieceProcessor(model_file=str(MODEL))
+    monkeypatch.setattr(sentencepiece, "SentencePieceProcessor", Metered)
+    counter = tokens.PrefixCounter(MODEL.read_bytes())
+    rng = random.Random(9)
+    text = "".join(rng.choice("abcdeinorst漢字。\n") for _ in range(20_000))
+    words, counts = counter.words([text])[0]
+    fits = counter.fits(words, counts, 4096)
+    assert counts.tolist() == [len(model.encode(text))]
+    assert len(model.encode(text[:fits])) <= 4096 < min(len(model.encode(text[:i])) for i in range(fits + 1, fits + 40))
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(3)
     parts = {"en": ["the", "ing", "wh", "tion"], "fr": ["eau", "que", "oi", "é"], "de": ["sch", "keit", "ung", "ü"]}
