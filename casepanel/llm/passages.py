@@ -1,7 +1,9 @@
 """Passages that repeat across documents, by sliding spans of sentences.
 
-Every run of consecutive sentences that is long enough to mean something is hashed. Where a hash
-occurs more than once in the corpus, its first place stays, and the sentences under all others go.
+The shortest runs of consecutive sentences that are long enough to mean something are hashed: for each
+sentence the one that begins with it and the one that ends with it, which together cover every longer run
+from end to end. Where a hash occurs more than once in the corpus, its first place stays, and the
+sentences under all others go.
 """
 
 from __future__ import annotations
@@ -45,7 +47,7 @@ def _powers(base: int, count: int) -> np.ndarray:
 def spans(words: Words, sentences: int, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """text, first sentence, sentence after the last, and hash of every span.
 
-    From each sentence on, a span is the fewest sentences that are enough.
+    A span is the fewest sentences that are enough, from each sentence on and up to each sentence.
     """
     bounds = sentence_bounds(words)
     starts = bounds[:-1]
@@ -53,8 +55,11 @@ def spans(words: Words, sentences: int, least: int) -> tuple[np.ndarray, np.ndar
     first = np.searchsorted(bounds, words.bounds)
     number = np.arange(len(starts))
     after = np.maximum(number + sentences, np.searchsorted(bounds, starts + least))
-    fits = after <= first[text + 1]
-    number, after, text = number[fits], after[fits], text[fits]
+    before = np.minimum(number + 1 - sentences, np.searchsorted(bounds, bounds[1:] - least, side="right") - 1)
+    onward, back = after <= first[text + 1], before >= first[text]
+    both = np.concatenate([np.stack([number, after], 1)[onward], np.stack([before, number + 1], 1)[back]])
+    number, after = np.unique(both, axis=0).T
+    text = text[number]
     # Sums of word hashes times powers of a base, brought back to the same power.
     sums = np.concatenate([[np.uint64(0)], np.cumsum(words.hashes * _powers(_STEP, len(words.hashes))[:-1])])
     hashes = mix((sums[bounds[after]] - sums[bounds[number]]) * _powers(_BACK, len(words.hashes))[bounds[number]])

@@ -231,6 +231,15 @@ def test_repeated_passages_go_but_their_first_place_stays(spark):
     assert [tuple(r) for r in found] == [(2, " ".join(lines[20:24]) + " " + lines[30], 6, [1])]
 
 
+def test_repeated_passages_go_to_their_last_sentence(spark):
+    rng = random.Random(10)
+    own = [sentence(rng, 12) + "." for _ in range(4)]
+    shared = " ".join(sentence(rng, n) + "." for n in (10, 10, 5))
+    rows = [(1, f"{own[0]} {shared} {own[1]}"), (2, f"{own[2]} {shared} {own[3]}")]
+    found = passages.cut_repeated_passages(frame(spark, [(*r, None, None) for r in rows])).collect()
+    assert [tuple(r) for r in found] == [(2, f"{own[2]} {own[3]}", 3, [1])]
+
+
 def test_quality_counts_and_junk(spark):
     rng = random.Random(8)
     rows = [(i, sentence(rng, 80) + "\nend of it.\nend of it.") for i in range(80)] + [(100 + i, "SPAM*** NOW$$$ " * 40) for i in range(9)]
