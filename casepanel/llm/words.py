@@ -80,6 +80,17 @@ def _hash_block(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix(np.add.reduceat(values, np.concatenate([[0], np.cumsum(lengths)[:-1]])))
 
 
+def hash_pieces(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of these pieces of the bytes, which are in order and not empty."""
+    hashes = np.empty(len(starts), dtype=np.uint64)
+    at = 0
+    while at < len(starts):
+        to = max(at + 1, int(np.searchsorted(ends, starts[at] + BLOCK, side="right")))
+        hashes[at:to] = _hash_block(data, starts[at:to], ends[at:to])
+        at = to
+    return hashes
+
+
 def hash_words(texts: pa.Array, kind: np.ndarray = SPACED) -> Words:
     """Hashes of the words of every text, A-Z taken as a-z."""
     data, offsets = text_bytes(texts)
@@ -95,13 +106,7 @@ def hash_words(texts: pa.Array, kind: np.ndarray = SPACED) -> Words:
     ends = np.append(starts[1:], len(data))
     after = np.searchsorted(stops, starts)
     ends = np.minimum(ends, np.append(stops, len(data))[after])
-    hashes = np.empty(len(starts), dtype=np.uint64)
-    at = 0
-    while at < len(starts):
-        to = max(at + 1, int(np.searchsorted(ends, starts[at] + BLOCK, side="right")))
-        hashes[at:to] = _hash_block(data, starts[at:to], ends[at:to])
-        at = to
-    return Words(hashes, np.searchsorted(starts, offsets), starts, ends, data)
+    return Words(hash_pieces(data, starts, ends), np.searchsorted(starts, offsets), starts, ends, data)
 
 
 def runs(hashes: np.ndarray, n: int) -> np.ndarray:

@@ -240,6 +240,21 @@ def test_repeated_passages_go_to_their_last_sentence(spark):
     assert [tuple(r) for r in found] == [(2, f"{own[2]} {own[3]}", 3, [1])]
 
 
+def test_a_repeated_passage_can_be_one_sentence_or_have_no_spaces(spark):
+    rng = random.Random(11)
+    own = [sentence(rng, 12) + "." for _ in range(4)]
+    notice = sentence(rng, 60) + "."
+    han = lambda n: "".join(chr(rng.randrange(0x4E00, 0x9FA0)) for _ in range(n)) + "。"
+    paragraph = han(25) + han(30)
+    rows = [(1, f"{own[0]} {notice} {own[1]}"), (2, f"{own[2]} {notice} {own[3]}"), (3, han(12) + paragraph + han(9)), (4, (a := han(15)) + paragraph + (b := han(8)))]
+    rows += [(5, f"{sentence(rng, 30)} {notice}"), (6, own[0] + " " + han(12))]
+    found = {r["id"]: r for r in passages.cut_repeated_passages(frame(spark, [(*r, None, None) for r in rows])).collect()}
+    assert {i: r["first_ids"] for i, r in found.items()} == {2: [1], 4: [3], 5: [1]}
+    assert (found[2]["text"], found[4]["text"]) == (f"{own[2]} {own[3]}", a + b)
+    # Inside a longer sentence a passage goes from its first division on.
+    assert 30 <= len(found[5]["text"].split()) <= 40
+
+
 def test_quality_counts_and_junk(spark):
     rng = random.Random(8)
     rows = [(i, sentence(rng, 80) + "\nend of it.\nend of it.") for i in range(80)] + [(100 + i, "SPAM*** NOW$$$ " * 40) for i in range(9)]
