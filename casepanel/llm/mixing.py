@@ -21,7 +21,8 @@ CAP = 3
 DOCUMENT_WORDS = 100
 #: Documents are summed by length classes, so many for each doubling.
 _CLASSES = 8
-_MOST_TILT = 60.0
+#: A source is never thinned out further.
+_LEAST_RATE = 1e-9
 #: Of each source and length class, so many documents may take up what rounding leaves.
 _SPARE = 4
 
@@ -74,7 +75,8 @@ def _tilts(by_class: DataFrame, targets: DataFrame, cap: int) -> DataFrame:
 
     ``by_class`` has the words of each source and length class, a few hundred numbers a source,
     which are kept in an array of the source's row. A Newton step that leaves the interval known
-    to hold the root is replaced by its middle.
+    to hold the root is replaced by its middle. At first that reaches from where even the shortest
+    documents have no higher rate than the target asks for to where they have the highest.
     """
     sums = by_class.groupBy(F.col("source").alias("__of")).agg(
         F.collect_list(F.struct(_reach(F.col("length_class")).alias("x"), F.col("words").cast("double").alias("words"))).alias("classes")
@@ -105,7 +107,11 @@ def _tilts(by_class: DataFrame, targets: DataFrame, cap: int) -> DataFrame:
             F.when((newton > low) & (newton < high), newton).otherwise((low + high) / 2).alias("tilt"), low.alias("low"), high.alias("high")
         )
 
-    start = F.struct(F.lit(0.0).alias("tilt"), F.lit(-_MOST_TILT).alias("low"), F.lit(_MOST_TILT).alias("high"))
+    shortest = F.array_min("classes")["x"]
+    wanted = F.greatest(F.try_divide(F.col("target"), F.col("source_size")), F.lit(_LEAST_RATE))
+    start = F.struct(
+        F.lit(0.0).alias("tilt"), F.least(F.lit(0.0), F.log(wanted) / shortest).alias("low"), (F.log(F.lit(float(cap))) / shortest).alias("high")
+    )
     tilt = F.aggregate(F.sequence(F.lit(1), F.lit(60)), start, step, lambda s: s["tilt"])
     return targets.join(sums, F.col("source").eqNullSafe(F.col("__of")), "left").withColumn("tilt", tilt).drop("classes", "__of")
 

@@ -136,6 +136,14 @@ def test_mix_meets_targets_and_repeats(spark):
     assert all(abs(taken[s] - goal[s]) < 0.01 * goal[s] for s in goal)
 
 
+def test_sources_of_one_word_texts_meet_their_targets(spark):
+    targets = {"more": 900.0, "less": 30.0}
+    sizes = spark.createDataFrame([(i, source, 1) for i, source in enumerate(sorted(targets) * 300)], "id bigint, source string, size bigint")
+    wanted = spark.createDataFrame([(source, 300, target) for source, target in targets.items()], "source string, source_size bigint, target double")
+    taken = dict(mixing.mix_sources(sizes, wanted).groupBy("source").agg(F.sum(F.col("copies") * F.col("size"))).collect())
+    assert taken["more"] == 900 and abs(taken["less"] - 30) <= 15
+
+
 def test_full_sources_pass_on_their_share(spark):
     sizes = spark.createDataFrame([("a", 10, 5), ("b", 100, 2), ("c", 50, 1)], "source string, source_size long, weight int")
     assert {r["source"]: r["target"] for r in mixing.share_targets(sizes).collect()} == pytest.approx({"a": 30, "b": 260 / 3, "c": 130 / 3})
