@@ -42,7 +42,7 @@ def write_quarantine(ctx: ReportContext, out_dir: str) -> str:
     return path
 
 
-def export_csv(ctx: ReportContext, out_dir: str, num_files: int | None = 1) -> str:
+def export_csv(ctx: ReportContext, out_dir: str, num_files: int | None = None) -> str:
     """Write the panel as CSV to ``out_dir/deltas`` and the quarantine table beside it."""
     path = f"{out_dir.rstrip('/')}/deltas"
     write_quarantine(ctx, out_dir)
@@ -83,7 +83,7 @@ def run(
     tables: str | None,
     out_dir: str,
     index_dir: str | None = None,
-    num_files: int | None = 1,
+    num_files: int | None = None,
     lines: DataFrame | None = None,
     connector: Connector | None = None,
 ) -> str:
@@ -117,7 +117,7 @@ def main(argv: list[str] | None = None) -> None:
     source.add_argument("--reports", help="path or pattern of report CSV files")
     parser.add_argument("--out", required=True, help="output folder")
     parser.add_argument("--index", help="earlier index contents (parquet); default: the tables' index_documents")
-    parser.add_argument("--files", type=int, default=1, help="CSV part files (0: keep partitioning)")
+    parser.add_argument("--files", type=int, default=0, help="CSV part files (default: one for each partition)")
     parser.add_argument("--connector", help="Spark data source that takes the documents of sink es")
     parser.add_argument("--target", help="where the connector puts them")
     parser.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="option of the connector")

@@ -18,7 +18,7 @@ from casepanel.sinks import csv_export, search_index
 from casepanel.sources.reports import parse_report_files, read_table
 
 def export_deltas_csv(
-    spark: SparkSession, root: str, sink: str = "csv", num_files: int | None = 1
+    spark: SparkSession, root: str, sink: str = "csv", num_files: int | None = None
 ) -> DataFrame:
     """Run the job's ``csv`` sink and return the exported folder read back."""
     job.check_sink(sink)

@@ -66,12 +66,12 @@ def export_frame(deltas: DataFrame) -> DataFrame:
     )
 
 
-def write_deltas_csv(deltas: DataFrame, path: str, num_files: int | None = 1) -> None:
+def write_deltas_csv(deltas: DataFrame, path: str, num_files: int | None = None) -> None:
     """Overwrite ``path`` with the delta panel as CSV part files, each with a header line.
 
-    ``num_files`` sets the number of part files (one by default, as consumers of a single
-    file expect). Pass ``None`` to keep the panel's own partitioning, which writes in
-    parallel without a final shuffle; that is the setting for large panels.
+    By default each partition of the panel writes its own file, in parallel and without a final
+    shuffle. ``num_files`` sets the number of part files; with 1, for consumers of a single file, one
+    task writes the whole panel.
     """
     write_csv(export_frame(deltas), path, num_files)
 

@@ -15,7 +15,7 @@ from casepanel.sources.reports import parse_report_files, read_report_csv
 
 
 def test_csv_sink(spark, small_tables, scratch):
-    path = job.run(spark, "csv", small_tables, scratch)
+    path = job.run(spark, "csv", small_tables, scratch, num_files=1)
     back = csv_export.read_exported_deltas(spark, path, keep_id=True)
     deltas = ReportContext(spark, small_tables).deltas
     assert back.count() == deltas.count()
@@ -24,6 +24,15 @@ def test_csv_sink(spark, small_tables, scratch):
     assert quarantine.count() > 0 and quarantine.where("reason is null").count() == 0
 
 
+def test_csv_sink_writes_in_parallel_unless_asked(spark, small_tables, scratch):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        path = job.run(spark, "csv", small_tables, scratch)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(list(Path(path).glob("part-*.csv"))) > 1
+
+
 def test_es_sink_is_idempotent(spark, small_tables, scratch):
     first = job.run(spark, "es", small_tables, f"{scratch}/one")
     second = job.run(spark, "es", small_tables, f"{scratch}/two", index_dir=first)
