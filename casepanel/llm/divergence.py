@@ -31,12 +31,12 @@ from casepanel.llm.tables import saved
 from casepanel.llm.words import small_batches
 
 _TERM = re.compile(rb"[a-z\x80-\xff]+")
-#: Shares are in billionths.
-SCALE = 1_000_000_000
+#: Shares are in billionths; the product of these steps.
+_STEPS = (32_000, 31_250)
 #: A term counts if so many documents of its language have it.
 LEAST_DOCUMENTS = 3
 #: Most distinct terms that a task gathers before it hands them over.
-_GATHERED = 300_000
+_GATHERED = 800_000
 #: Most pairs of nodes whose corrections are worked out at once.
 _AT_ONCE = 1 << 20
 
@@ -93,14 +93,23 @@ def term_counts(docs: DataFrame, lang_col: str = "lang", source_col: str = "sour
 
 
 def _share(n: Column, words: Column, terms: Column) -> Column:
-    """A term's share in billionths, from 1 up; decimals, as the product can exceed 64 bits."""
-    over = (n + 1).cast("decimal(20,0)") * F.lit(SCALE).cast("decimal(10,0)")
-    return F.call_function("div", over, (words + terms).cast("decimal(20,0)")) + 1
+    """A term's share in billionths, from 1 up.
+
+    Divided in two steps, so that a language can have 10^14 words before a product exceeds 64 bits, which is
+    an error.
+    """
+    size = words + terms
+    first = (n + 1) * _STEPS[0]
+    return _div(first, size) * _STEPS[1] + _div(first % size * _STEPS[1], size) + 1
+
+
+def _div(a: Column, b: Column) -> Column:
+    return F.call_function("div", a, b)
 
 
 def _apart(p: Column, q: Column) -> Column:
     """How far p diverges from q."""
-    return F.call_function("div", (p - q) * (p - q), q)
+    return _div((p - q) * (p - q), q)
 
 
 def _apart_np(p: np.ndarray, q: np.ndarray) -> np.ndarray:
@@ -205,11 +214,14 @@ def source_divergence(
     left out; where none is left, all values are 0. An empty table has no rows.
     """
     counts = saved(term_counts(docs, lang_col, source_col, text_col), "term-counts")
-    words = counts.where(F.col("term") != "")
     kept = saved(
-        words.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("lang_n")).where(F.col("docs") >= least_documents).drop("docs"), "terms"
+        counts.where(F.col("term") != "")
+        .groupBy("lang", "term")
+        .agg(F.sum("docs").alias("docs"), F.sum("n").alias("lang_n"), F.collect_list(F.struct("source", "n")).alias("sources"))
+        .where(F.col("docs") >= least_documents),
+        "terms",
     )
-    used = saved(words.drop("docs").join(kept, ["lang", "term"]), "used-terms")
+    used = kept.select("lang", "term", "lang_n", F.inline("sources"))
     whole = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_words"))
     groups = (
         counts.where(F.col("term") == "").select("lang", "source")
