@@ -2,15 +2,18 @@ r"""Finding credentials in a corpus, and telling live ones from examples.
 
 Three patterns find text that is a credential by its form. A fourth finds any long run of mixed
 letters and digits, which may as well be a checksum or an identifier that everyone copies. The
-corpus settles it: a value that stands in the documents of many owners is public, one that
-belongs to a single owner looks live. Only hashes of the values are gathered.
+corpus settles it: a value that many owners have, or that stands in many different places, is
+public; one that belongs to a single owner looks live. Only hashes of the values are gathered.
+
+A text can hold any number of credentials: its matches become rows, and windows over them find where each
+one lies and what it overlaps, so the work grows with the text.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casepanel.llm.tables import saved
@@ -28,147 +31,132 @@ class Kind:
 
 KINDS = (
     Kind("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
-    Kind("access", r"AKIA[A-Z0-9]+", 0, 16),
-    Kind("hex", r"[0-9a-f]+", 0, 32),
-    Kind("key", r"[A-Za-z0-9_-]+", 0, 20),
+    Kind("access", r"AKIA[A-Z0-9]{12,}", 0, 16),
+    Kind("hex", r"[0-9a-f]{32,}", 0, 32),
+    Kind("key", r"[A-Za-z0-9_-]{20,}", 0, 20),
 )
+#: The last kind is loose: only the corpus tells whether a match is a credential.
+_LOOSE = len(KINDS) - 1
 #: Letters and digits that change places at least twice; words with a number at the end don't.
 _MIXED = r"[0-9][A-Za-z_-]+[0-9]+[A-Za-z]"
 #: A value in the documents of so many owners is a public example.
 PUBLIC_OWNERS = 3
+#: So is one that stands after so many different texts. Near copies of a document have the same text there.
+PUBLIC_PLACES = 20
+#: Characters before a value that tell one place from another.
+_BEFORE = 40
+#: Characters of the blocks from which masked texts are put together.
+_BLOCK = 1024
 
 
-def _matches(text: Column, kind: Kind) -> Column:
-    """Places (order, start, end in characters) and values of a kind's matches, leftmost first.
+def _matches(text: Column, order: int, kind: Kind) -> Column:
+    """An array with each match of a kind in the text: gap (characters since the match before), length, place
+    (hash of the text right before it) and hash (of the value; null if that is no candidate).
 
-    The pieces between the matches give the places: text is piece, match, piece, ..., piece.
+    Text is piece, match, piece, ..., piece, so the pieces between the matches give the gaps.
     """
     found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
     values = found if kind.group == 0 else F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(kind.group))
-    return F.arrays_zip(
-        F.transform(F.split(text, kind.pattern, -1), F.length).alias("gap"),
-        F.transform(found, F.length).alias("length"),
-        values.alias("value"),
-    )
+    parts = F.arrays_zip(F.split(text, kind.pattern, -1).alias("piece"), found.alias("found"), values.alias("value"))
 
+    def match(part: Column, at: Column) -> Column:
+        candidate = F.length(part["value"]) >= kind.least
+        if order == _LOOSE:
+            candidate &= part["value"].rlike(_MIXED)
+        return F.struct(
+            F.lit(order).alias("kind"), at.alias("at"), F.length(part["piece"]).alias("gap"), F.length(part["found"]).alias("length"),
+            F.xxhash64(F.lower(F.right(part["piece"], F.lit(_BEFORE)))).alias("place"), F.when(candidate, F.sha2(part["value"], 256)).alias("hash"),
+        )
 
-def _placed(parts: str, order: int, kind: Kind) -> Column:
-    """The matches in column ``parts`` that are long enough, with their places."""
-    empty = F.array().cast("array<struct<start:int,kind:int,end:int,value:string>>")
-    walk = F.aggregate(
-        parts,
-        F.struct(F.lit(0).alias("at"), empty.alias("spans")),
-        lambda s, x: F.struct(
-            (s["at"] + x["gap"] + F.coalesce(x["length"], F.lit(0))).alias("at"),
-            F.when(
-                F.length(x["value"]) >= kind.least,
-                F.array_append(
-                    s["spans"],
-                    F.struct(
-                        (s["at"] + x["gap"]).alias("start"), F.lit(order).alias("kind"),
-                        (s["at"] + x["gap"] + x["length"]).alias("end"), x["value"].alias("value"),
-                    ),
-                ),
-            ).otherwise(s["spans"]).alias("spans"),
-        ),
-        lambda s: s["spans"],
-    )
-    return F.coalesce(walk, empty)
+    # Few texts have a match; only those are taken apart.
+    return F.coalesce(F.when(text.rlike(kind.pattern), F.transform(parts, match)), F.array())
 
 
-def candidates(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with a column ``__spans``: every match in the whole text, by start and then kind.
+def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source") -> DataFrame:
+    """id, owner, row, kind, start, end, place and hash of every match that may be a credential.
 
-    A long run that touches a match of the other three patterns is left out.
+    ``row`` tells rows with the same id apart. A loose match that touches one of the other kinds is left out.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    out = docs
-    for i, kind in enumerate(KINDS):
-        # A long enough run exists in few texts; only those are taken apart.
-        long_run = {"hex": r"[0-9a-f]{32}", "key": r"[A-Za-z0-9_-]{20}"}.get(kind.name, kind.pattern)
-        out = out.withColumn(f"__parts{i}", F.when(text.rlike(long_run), _matches(text, kind)))
-    for i, kind in enumerate(KINDS):
-        out = out.withColumn(f"__found{i}", _placed(f"__parts{i}", i, kind)).drop(f"__parts{i}")
-    out = out.withColumn("__sure", F.concat(*[f"__found{i}" for i in range(3)]))
-    loose = F.filter(
-        "__found3",
-        lambda k: k["value"].rlike(_MIXED) & ~F.exists("__sure", lambda s: (s["start"] < k["end"]) & (k["start"] < s["end"])),
-    )
-    return out.withColumn("__spans", F.array_sort(F.concat("__sure", loose))).drop("__sure", *[f"__found{i}" for i in range(4)])
+    # Written before anything is filtered: a text is searched once, and what is written has no credential in it.
+    rows = docs.select(F.col(id_col).alias("id"), F.col(owner_col).alias("owner"), text.alias("text"), F.monotonically_increasing_id().alias("row"))
+    every = F.concat(*[_matches(F.col("text"), order, kind) for order, kind in enumerate(KINDS)])
+    matches = saved(rows.select("id", "owner", "row", F.inline(every)), "matches").where(F.col("length").isNotNull())
+    end = F.sum(F.col("gap") + F.col("length")).over(Window.partitionBy("row", "kind").orderBy("at")).cast("int")
+    placed = matches.withColumn("end", end).where(F.col("hash").isNotNull()).withColumn("start", F.col("end") - F.col("length"))
+    sure, onwards = F.col("kind") < _LOOSE, Window.partitionBy("row")
+    reached = F.max(F.when(sure, F.col("end"))).over(onwards.orderBy("start"))
+    ahead = F.min(F.when(sure, F.col("start"))).over(onwards.orderBy(F.desc("start")))
+    free = (F.coalesce(reached, F.lit(0)) <= F.col("start")) & (F.coalesce(ahead, F.col("end")) >= F.col("end"))
+    return placed.withColumn("free", free).where(sure | F.col("free")).select("id", "owner", "row", "kind", "start", "end", "place", "hash")
 
 
 def ownership(found: DataFrame) -> DataFrame:
-    """For each candidate's hash: in how many documents and with how many owners it stands.
+    """For each candidate's hash: how many owners have it, and in how many different places it stands.
 
-    Counted document by document first, so that a value copied everywhere arrives counted.
+    Equal combinations are counted once before they are dealt out, so a value that is copied everywhere
+    arrives counted.
     """
-    each = found.select("id", "owner", F.explode("spans.hash").alias("hash"))
-    by_owner = each.distinct().groupBy("hash", "owner").agg(F.count("*").alias("n"))
-    return by_owner.groupBy("hash").agg(F.count("*").alias("owners"), F.sum("n").alias("documents"))
+    return found.groupBy("hash").agg(F.count_distinct(F.struct("owner")).alias("owners"), F.count_distinct("place").alias("places"))
+
 
+def scan_secrets(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source",
+    public_owners: int = PUBLIC_OWNERS, public_places: int = PUBLIC_PLACES,
+) -> DataFrame:
+    """``id_col`` and spans of every row: an array of start, end (in characters, end exclusive), kind,
+    public and after, by start and then kind.
 
-def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source", public_owners: int = PUBLIC_OWNERS) -> DataFrame:
-    """``id_col`` and spans of every row: an array of start, end (in characters, end exclusive),
-    kind, public.
+    A match of the first three kinds is always reported; a long run only where its value isn't public, which
+    it is with ``public_owners`` owners or in ``public_places`` places. ``public`` tells for each span
+    whether it is. ``after`` is where the text begins that no earlier span covers.
 
-    A match of the first three kinds is always reported; a long run only where its value does not
-    stand with ``public_owners`` owners or more. ``public`` tells for each span whether it does. A
-    null owner is an owner like any other, a null text has no spans, and repeated rows count once.
+    A null owner is an owner like any other, a null text has no spans, and of rows with the same id each
+    has the spans of all. Texts can have any length and any number of credentials.
     """
-    hashed = F.transform(
-        "__spans", lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"), F.sha2(s["value"], 256).alias("hash"))
-    )
-    # The texts are searched once; what is written has no credential in it.
-    found = saved(
-        candidates(docs.select(F.col(id_col), F.col(owner_col), F.col(text_col)), text_col)
-        .where(F.size("__spans") > 0)
-        .select(F.col(id_col).alias("id"), F.col(owner_col).alias("owner"), hashed.alias("spans")),
-        "candidates",
+    found = saved(candidates(docs, id_col, text_col, owner_col), "candidates")
+    # The owners of each value are written, so that a value that everyone copies can be split in the join.
+    public = (F.col("owners") >= public_owners) | (F.col("places") >= public_places)
+    told = found.join(saved(ownership(found), "owners"), "hash").withColumn("public", public).where((F.col("kind") < _LOOSE) | ~F.col("public"))
+    told = told.select("id", "start", "end", "kind", "public").distinct()
+    earlier = Window.partitionBy("id").orderBy("start", "kind", "end").rowsBetween(Window.unboundedPreceding, -1)
+    spans = (
+        told.withColumn("after", F.coalesce(F.max("end").over(earlier), F.lit(0)))
+        .groupBy(F.col("id").alias("__id"))
+        .agg(F.array_sort(F.collect_list(F.struct("start", "kind", "end", "public", "after"))).alias("__told"))
     )
-    told = _reported(found, public_owners)
     names = F.array(*[F.lit(k.name) for k in KINDS])
-    spans = F.transform(
+    named = F.transform(
         F.coalesce("__told", F.array()),
-        lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.get(names, s["kind"]).alias("kind"), s["public"].alias("public")),
-    )
-    return docs.select(F.col(id_col)).join(told, F.col(id_col).eqNullSafe(F.col("__id")), "left").select(id_col, spans.alias("spans"))
-
-
-def _reported(found: DataFrame, public_owners: int) -> DataFrame:
-    """__id and __told, the spans to report, of the documents that have some.
-
-    The owners of each value are written, so that a value that everyone copies can be split in the join.
-    """
-    return (
-        found.select(F.col("id").alias("__id"), F.explode("spans").alias("span"))
-        .withColumn("hash", F.col("span.hash"))
-        .join(saved(ownership(found), "owners"), "hash")
-        .select("__id", "span", (F.col("owners") >= public_owners).alias("public"))
-        .where((F.col("span.kind") < 3) | ~F.col("public"))
-        .groupBy("__id")
-        .agg(F.array_sort(F.collect_set(F.struct("span.start", "span.kind", "span.end", "public"))).alias("__told"))
+        lambda s: F.struct(s["start"], s["end"], F.get(names, s["kind"]).alias("kind"), s["public"], s["after"]),
     )
+    return docs.select(F.col(id_col)).join(spans, F.col(id_col).eqNullSafe(F.col("__id")), "left").select(id_col, named.alias("spans"))
 
 
 def mask(text: Column, spans: Column) -> Column:
-    """``text`` with each span replaced by ``<secret>``, or ``<example secret>`` where it is public.
+    """``text`` with each span of :func:`scan_secrets` replaced by ``<secret>``, or ``<example secret>`` where
+    it is public.
 
-    Overlapping spans are masked as one.
+    Overlapping spans are masked as one. What lies between them is read from blocks of the text, as finding a
+    place in the whole text takes longer the further on it is.
     """
-    walk = F.aggregate(
-        spans,
-        F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
-        lambda s, x: F.struct(
-            F.greatest(s["at"], x["end"]).alias("at"),
-            F.when(x["start"] < s["at"], s["out"])
-            .otherwise(
-                F.concat(
-                    s["out"], F.substring(text, s["at"] + 1, x["start"] - s["at"]),
-                    F.when(x["public"], F.lit("<example secret>")).otherwise(F.lit("<secret>")),
-                )
-            )
-            .alias("out"),
-        ),
-        lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))),
-    )
-    return F.when(F.size(spans) > 0, walk).otherwise(text)
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK}}}"), F.lit(0))
+
+    def write(known: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            first = F.floor(start / _BLOCK).cast("int")
+            some = F.slice(known["blocks"], first + 1, F.floor((end - 1) / _BLOCK).cast("int") - first + 1)
+            return F.when(end > start, F.substring(F.array_join(some, ""), start - first * _BLOCK + 1, end - start)).otherwise("")
+
+        masked = F.transform(
+            spans,
+            lambda s: F.when(s["start"] < s["after"], "").otherwise(
+                F.concat(between(s["after"], s["start"]), F.when(s["public"], "<example secret>").otherwise("<secret>"))
+            ),
+        )
+        last = F.element_at(spans, -1)
+        return F.concat(F.array_join(masked, ""), between(F.greatest(last["after"], last["end"]), known["length"]))
+
+    # The blocks are an element of an array of one, so that they are cut once and not for every span.
+    whole = F.transform(F.array(F.struct(blocks.alias("blocks"), F.length(text).alias("length"))), write)
+    return F.when(F.size(spans) > 0, F.get(whole, 0)).otherwise(text)
