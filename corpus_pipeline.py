@@ -1,13 +1,15 @@
 """From raw documents to a training mix, in five stages.
 
 Each stage takes (spark, documents, folder of tables) and returns documents, which are written before the next
-one starts: a lost executor never reaches back past the last stage. Rows are told apart by doc_id; a
-row without one is left in place by every stage.
+one starts: a lost executor never reaches back past the last stage. A stage tells rows apart by doc_id and leaves a
+row without one in place, so :func:`run` numbers the rows first and gives them their ids back at the end. Null
+texts count as empty ones and go with the other short texts; texts can have any length; other columns,
+whatever they are called, stay as they are. An empty table stays empty.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casepanel.llm import contamination, mixing, near_duplicates, quality, secrets
@@ -15,6 +17,15 @@ from casepanel.llm.jobs import document_sizes, source_targets
 from casepanel.llm.tables import saved
 
 
+#: Holds the documents' own ids while the stages run.
+OWN_ID = "__own_doc_id"
+
+
+def _column(name: str) -> Column:
+    """The column of this name, dots and all."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose id is not in the only column of ``ids``."""
     gone = ids.toDF("__gone").distinct()
@@ -47,13 +58,14 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         masked = masked.withColumn("n_chars", F.when(F.col("__spans").isNotNull(), length).otherwise(F.col("n_chars")))
-    return masked.select(*docs.columns)
+    return masked.select(*map(_column, docs.columns))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeats or leaves out documents until every source has its share of words.
 
-    A document that is taken n times has n rows, numbered from 1 in the new column copy_number.
+    A document that is taken n times has n rows, numbered from 1 in the column copy_number, which takes the place
+    of an earlier column of that name.
     """
     sizes = saved(document_sizes(docs), "sizes")
     mixed = mixing.mix_sources(sizes, source_targets(sizes)).select(F.col("id").alias("__id"), F.col("copies").alias("__copies"))
@@ -61,7 +73,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
     return (
         docs.join(mixed.dropDuplicates(["__id"]), F.col("doc_id") == F.col("__id"), "left")
         .where(F.coalesce("__copies", F.lit(1)) > 0)
-        .select(*docs.columns, F.explode(numbers).alias("copy_number"))
+        .select(*[_column(c) for c in docs.columns if c != "copy_number"], F.explode(numbers).alias("copy_number"))
     )
 
 
@@ -75,8 +87,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:
-    """All stages over the table ``documents`` in ``root``."""
+    """All stages over the table ``documents`` in ``root``; of near copies the first row stays."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
+    own_type = docs.schema["doc_id"].dataType
+    docs = saved(docs.withColumn(OWN_ID, F.col("doc_id")).withColumn("doc_id", F.monotonically_increasing_id()), "numbered")
     for _, stage in STAGES:
         docs = saved(stage(spark, docs, root), "stage")
-    return docs
+    return docs.withColumn("doc_id", F.col(OWN_ID).cast(own_type)).drop(OWN_ID)
