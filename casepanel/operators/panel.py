@@ -36,10 +36,11 @@ NEW = {"confirmed": "newConfirmed", "deaths": "newDeaths", "recovered": "newReco
 
 def sum_by_location_day(clean: DataFrame) -> DataFrame:
     """Sums of the counts of clean report rows per location and report date, as bigint,
-    with the number of lines summed. Nothing is deduplicated."""
+    with the number of lines summed, which is 0 without a whole key. Nothing is deduplicated."""
+    whole_key = F.col("state").isNotNull() & F.col("country").isNotNull() & F.col("recordDate").isNotNull()
     return clean.groupBy(*KEY).agg(
         *[F.sum(c).cast("bigint").alias(c) for c in COUNTS],
-        F.count(F.lit(1)).alias("lines"),
+        F.count_if(whole_key).alias("lines"),
     )
 
 

@@ -10,7 +10,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casepanel.operators import cleanse, panel
+from casepanel.operators import cleanse, location_series, panel
 from casepanel.session import work_dir
 from casepanel.sources.reports import read_report_tables, read_table
 
@@ -32,6 +32,8 @@ class ReportContext:
 
     @cached_property
     def classified(self) -> DataFrame:
+        if "reason" in self.lines.columns:  # Read with their places resolved.
+            return self.lines
         return cleanse.classify_lines(self.lines, self.check_timestamps, self.as_of)
 
     @cached_property
@@ -44,7 +46,21 @@ class ReportContext:
 
     @cached_property
     def sums(self) -> DataFrame:
-        return panel.sum_by_location_day(self.clean)
+        """The sparse sums, for jobs that read them once.
+
+        All lines are summed, and the groups of rejected ones, which have no whole key, go by their count of
+        lines: a condition on the keys would move into the scan and clean every line twice.
+        """
+        if self.check_timestamps:
+            return panel.sum_by_location_day(self.clean)
+        return panel.sum_by_location_day(cleanse.clean_all(self.classified)).where(F.col("lines") > 0)
+
+    @cached_property
+    def place_days(self) -> DataFrame:
+        """What every place label reported on each date, written once."""
+        path = work_dir(self.spark, "places")
+        location_series.place_days(self.kept).write.parquet(path)
+        return self.spark.read.parquet(path)
 
     @cached_property
     def stable_sums(self) -> DataFrame:

@@ -16,11 +16,16 @@ from casepanel.plans.context import ReportContext
 from casepanel.session import work_dir
 from casepanel.sinks import csv_export, search_index
 from casepanel.sources.reports import parse_report_files, read_table
+from casepanel.sources.time_series import parse_time_series_files
+
 
 def export_deltas_csv(
-    spark: SparkSession, root: str, sink: str = "csv", num_files: int | None = None
+    spark: SparkSession, root: str, sink: str = "csv", num_files: int | None = 1
 ) -> DataFrame:
-    """Run the job's ``csv`` sink and return the exported folder read back."""
+    """Run the job's ``csv`` sink and return the exported folder read back.
+
+    With ``num_files`` None every partition writes a part file of its own, as a large panel needs.
+    """
     job.check_sink(sink)
     out = work_dir(spark, "export")
     path = job.run(spark, sink, root, out, num_files=num_files)
@@ -47,7 +52,18 @@ def publish_report_files(spark: SparkSession, root: str, sink: str = "csv") -> D
     """Run the job on whole report files held as text (table ``report_files``); returns the panel
     that was published, the same for both sinks."""
     job.check_sink(sink)
-    lines = parse_report_files(read_table(spark, root, "report_files"))
+    return _published(spark, sink, parse_report_files(read_table(spark, root, "report_files")))
+
+
+def publish_time_series_files(spark: SparkSession, root: str, sink: str = "csv") -> DataFrame:
+    """Run the job on time-series files held as text (table ``time_series_files``), which have a column
+    for each date; returns the panel that was published, the same for both sinks."""
+    job.check_sink(sink)
+    return _published(spark, sink, parse_time_series_files(read_table(spark, root, "time_series_files")))
+
+
+def _published(spark: SparkSession, sink: str, lines: DataFrame) -> DataFrame:
+    """The panel of these report lines, read back from where the job published it."""
     path = job.run(spark, sink, None, work_dir(spark, "publish"), lines=lines)
     published = csv_export.read_exported_deltas(spark, path, keep_id=True) if sink == "csv" else spark.read.parquet(path)
     return documents.panel_of(published)

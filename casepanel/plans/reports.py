@@ -11,11 +11,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casepanel.operators import approx, cleanse, dashboard, labels, panel, rollups, validation
+from casepanel.operators import approx, cleanse, dashboard, labels, location_series, outbreaks, panel, revisions, rollups, spellings, validation
 from casepanel.plans.context import ReportContext
 from casepanel.plans.job import write_quarantine
 from casepanel.session import work_dir
 from casepanel.sources import reports as report_sources
+from casepanel.sources.time_series import parse_time_series_files
 
 # Stand-in for a missing last-update time in reproducible runs.
 DEFAULT_AS_OF = dt.datetime(2022, 1, 1, 0, 0, 0)
@@ -49,7 +50,55 @@ def seven_day_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def sum_by_location_day(spark: SparkSession, root: str) -> DataFrame:
     """Sums per location and report date, as reported, without filling gaps."""
-    return ReportContext(spark, root).stable_sums
+    return ReportContext(spark, root).sums
+
+
+def steady_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Reported totals of each location and date, and the nearest ones that never fall."""
+    return revisions.steady_totals(ReportContext(spark, root).sums)
+
+
+def series_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of the published series, with the span of time in which it held.
+
+    Rejected lines go to a quarantine table, with their reason.
+    """
+    ctx = ReportContext(spark, root)
+    out = work_dir(spark, "history")
+    write_quarantine(ctx, out)
+    revisions.arrivals(ctx.kept).write.parquet(f"{out}/arrivals")
+    arrived = spark.read.parquet(f"{out}/arrivals")
+    known = arrived.groupBy("recordDate").agg(F.min("known").alias("known")).collect()
+    return revisions.series_history(arrived, {row["recordDate"]: row["known"] for row in known})
+
+
+def outbreak_waves(spark: SparkSession, root: str, min_cases: int = 20) -> DataFrame:
+    """When each wave of cases began, peaked and ended in every location."""
+    days = ReportContext(spark, root).place_days
+    span = location_series.reporting_span(days)
+    return outbreaks.outbreak_waves(location_series.case_series(days, span[0]), span, min_cases)
+
+
+def forecast_cases(spark: SparkSession, root: str) -> DataFrame:
+    """Each location's confirmed cases for the next 14 days, with a test on the last 14 known days."""
+    days = ReportContext(spark, root).place_days
+    span = location_series.reporting_span(days)
+    path = work_dir(spark, "series")
+    location_series.case_series(days, span[0]).write.parquet(path)
+    return outbreaks.forecast_cases(spark.read.parquet(path), span)
+
+
+def nearby_cases(spark: SparkSession, root: str, radius_km: float = 200.0) -> DataFrame:
+    """New cases of the last week around every place with a position."""
+    days = ReportContext(spark, root).place_days
+    return outbreaks.nearby_cases(days, location_series.reporting_span(days)[1], radius_km)
+
+
+def match_place_spellings(spark: SparkSession, root: str) -> DataFrame:
+    """For each location of the time-series files that no report line has, the known one spelled most like it."""
+    known = ReportContext(spark, root).sums.select("state", "country")
+    lines = parse_time_series_files(report_sources.read_table(spark, root, "time_series_files"))
+    return spellings.match_spellings(lines.where(F.col("reason").isNull()), known)
 
 
 def clean_reports(spark: SparkSession, root: str, check_timestamps: bool = False) -> DataFrame:
@@ -67,7 +116,7 @@ def quarantine_rejected_lines(
 
 def distinct_locations(spark: SparkSession, root: str) -> DataFrame:
     """Reporting locations with their first and last report dates."""
-    return rollups.distinct_locations(ReportContext(spark, root).stable_sums)
+    return rollups.distinct_locations(ReportContext(spark, root).sums)
 
 
 def distinct_dates(spark: SparkSession, root: str) -> DataFrame:
@@ -208,7 +257,7 @@ def state_per_capita_latest(spark: SparkSession, root: str) -> DataFrame:
 
 def missing_report_dates(spark: SparkSession, root: str) -> DataFrame:
     """Calendar days without any kept line inside the reporting span."""
-    return rollups.missing_report_dates(ReportContext(spark, root).stable_sums)
+    return rollups.missing_report_dates(ReportContext(spark, root).sums)
 
 
 def extract_county(spark: SparkSession, root: str) -> DataFrame:

@@ -31,19 +31,11 @@ REPORT_CSV_SCHEMA = T.StructType(
     ]
 )
 
-# Columns every report line carries after reading, in stored-table order.
-LINE_COLUMNS = [
-    "source_file",
-    "province_state",
-    "country_region",
-    "last_update",
-    "confirmed",
-    "deaths",
-    "recovered",
-    "latitude",
-    "longitude",
-    "file_modified",
-]
+# The two stored tables of report lines: a line's fields with its file and the time when that was written.
+EIGHT_COLUMNS = T.StructType(
+    [T.StructField("source_file", T.StringType()), *REPORT_CSV_SCHEMA, T.StructField("file_modified", T.TimestampNTZType())]
+)
+SIX_COLUMNS = T.StructType([f for f in EIGHT_COLUMNS if f.name not in ("latitude", "longitude")])
 
 
 def table_path(root: str, name: str) -> str:
@@ -55,6 +47,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def read_declared(spark: SparkSession, root: str, name: str, layout: T.StructType) -> DataFrame:
+    """The stored table ``name``, whose columns have to be those of ``layout``.
+
+    A missing column or one of another type is an error that names it. Further columns are left out.
+    """
+    table = read_table(spark, root, name)
+    found = {field.name: field.dataType for field in table.schema}
+    wrong = [f"{f.name} is {found[f.name].simpleString() if f.name in found else 'missing'}, not {f.dataType.simpleString()}" for f in layout if found.get(f.name) != f.dataType]
+    if wrong:
+        raise ValueError(f"table {name} doesn't have the declared layout: {'; '.join(wrong)}")
+    return table.select(*layout.fieldNames())
+
+
 # Columns whose hash spreads report lines evenly: lines of one file differ in their place
 # and lines of one place differ in their file, so neither a large file nor a large place
 # lands in one partition. Only columns every cleaning job reads, so that column pruning
@@ -92,8 +97,8 @@ def read_report_tables(spark: SparkSession, root: str) -> DataFrame:
     Columns are those of the eight-column table plus ``layout`` (``eight`` or ``six``);
     early lines have null coordinates. Repeats are kept.
     """
-    daily = read_table(spark, root, "daily_reports").withColumn("layout", F.lit(EIGHT))
-    early = read_table(spark, root, "early_reports").withColumn("layout", F.lit(SIX))
+    daily = read_declared(spark, root, "daily_reports", EIGHT_COLUMNS).withColumn("layout", F.lit(EIGHT))
+    early = read_declared(spark, root, "early_reports", SIX_COLUMNS).withColumn("layout", F.lit(SIX))
     return spread_input(union_reports_by_name(daily, early), SPREAD_KEYS)
 
 
@@ -127,18 +132,23 @@ def read_report_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     ).withColumn("recordDate", report_date_from_path(F.col("source_file")))
 
 
+def csv_lines(text: Column) -> Column:
+    """The lines of CSV text that aren't empty. Line breaks inside quoted fields don't end a line."""
+    return F.regexp_extract_all(text, F.lit(r'(?:[^"\r\n]++|(?<![^,\r\n])"[^"]*+(?:""[^"]*+)*+"|")++'), F.lit(0))
+
+
 def parse_report_files(files: DataFrame) -> DataFrame:
     """Report lines from whole files held as text: ``source_file``, ``file_modified``, ``content``.
 
     Read like :func:`read_report_csv`, one line a row: the header is skipped, missing and empty fields
     are null, and a count that is no whole number is null by itself.
     """
-    line = F.explode(F.slice(F.split("content", "\r\n|\r|\n"), 2, F.length("content") + 1))
+    lines = csv_lines(F.col("content"))
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in REPORT_CSV_SCHEMA)
     fields = F.from_csv("line", schema, {"mode": "PERMISSIVE", **CSV_OPTIONS})
     return (
-        files.select("source_file", "file_modified", line.alias("line"))
-        .where("line != ''")
+        files.select("source_file", "file_modified", lines.alias("lines"))
+        .select("source_file", "file_modified", F.explode(F.slice("lines", 2, F.greatest(F.size("lines"), F.lit(1)))).alias("line"))
         .select(fields.alias("fields"), "source_file", "file_modified")
         .select("source_file", "fields.*", "file_modified", F.lit(EIGHT).alias("layout"))
     )
