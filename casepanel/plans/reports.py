@@ -96,9 +96,13 @@ def nearby_cases(spark: SparkSession, root: str, radius_km: float = 200.0) -> Da
 
 def match_place_spellings(spark: SparkSession, root: str) -> DataFrame:
     """For each location of the time-series files that no report line has, the known one spelled most like it."""
-    known = ReportContext(spark, root).sums.select("state", "country")
     lines = parse_time_series_files(report_sources.read_table(spark, root, "time_series_files"))
-    return spellings.match_spellings(lines.where(F.col("reason").isNull()), known)
+    found = {"known": ReportContext(spark, root).sums, "given": lines.where(F.col("reason").isNull())}
+    # Both are read several times.
+    out = work_dir(spark, "places")
+    for name, rows in found.items():
+        rows.select(*panel.LOCATION).distinct().write.parquet(f"{out}/{name}")
+    return spellings.match_spellings(spark.read.parquet(f"{out}/given"), spark.read.parquet(f"{out}/known"))
 
 
 def clean_reports(spark: SparkSession, root: str, check_timestamps: bool = False) -> DataFrame:

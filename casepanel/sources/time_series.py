@@ -39,7 +39,9 @@ def parse_time_series_files(files: DataFrame) -> DataFrame:
     wide = (
         files.select("source_file", measure.alias("measure"), lines.alias("lines"))
         .where(F.col("measure") != "")
-        .select("source_file", "measure", F.transform(csv_fields(F.get("lines", F.lit(0))), _header_date).alias("dates"), F.explode(F.slice("lines", 2, F.greatest(F.size("lines"), F.lit(1)))).alias("line"))
+        # Once for each file; the next step is once for each line.
+        .select("source_file", "measure", "lines", F.transform(csv_fields(F.get("lines", F.lit(0))), _header_date).alias("dates"))
+        .select("source_file", "measure", "dates", F.explode(F.slice("lines", 2, F.greatest(F.size("lines"), F.lit(1)))).alias("line"))
         .select("source_file", "measure", "dates", csv_fields(F.col("line")).alias("fields"))
     )
     label = lambda i: F.nullif(F.get("fields", F.lit(i)), F.lit(""))
