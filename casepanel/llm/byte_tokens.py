@@ -39,7 +39,7 @@ _ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 #: A piece is settled by the text up to this many characters after its end.
 _AHEAD = 2
 #: Characters of pieces, and pairs of tokens, that are remembered at a time; with more, memory starts anew.
-_MOST_KNOWN = 10_000_000
+_MOST_KNOWN = 3_000_000
 _NEVER = 1 << 62
 
 
