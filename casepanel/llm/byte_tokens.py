@@ -21,7 +21,7 @@ import base64
 import struct
 from bisect import bisect_right
 from collections.abc import Iterator
-from functools import cache, lru_cache, partial
+from functools import cache, cached_property, lru_cache, partial
 from itertools import chain, islice
 from pathlib import Path
 
@@ -50,11 +50,12 @@ def _classes() -> np.ndarray:
     Asked of the library whose results are wanted, as Unicode versions differ in what they call a letter.
     """
     kinds = np.full(0x110000, 3, dtype=np.uint8)
-    points = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
     for kind, pattern in ((0, r"\s"), (1, r"\p{L}"), (2, r"\p{N}")):
         single = tiktoken.Encoding(pattern, pat_str=pattern, mergeable_ranks={bytes([i]): i for i in range(256)}, special_tokens={})
-        found = bytes(single.encode_ordinary(points)).decode()
-        kinds[np.frombuffer(found.encode("utf-32-le"), dtype=np.uint32)] = kind
+        for start in range(0, 0x110000, 0x800):
+            if start != 0xD800:  # Surrogates are no characters.
+                found = bytes(single.encode_ordinary("".join(map(chr, range(start, start + 0x800))))).decode()
+                kinds[np.frombuffer(found.encode("utf-32-le"), dtype=np.uint32)] = kind
     return kinds
 
 
@@ -89,11 +90,14 @@ class ByteEncoder:
         if any(bytes([i]) not in self._ranks for i in range(256)):
             raise ValueError("the ranks lack single bytes")
         self.tokens = dict(zip(self._ranks.values(), self._ranks, strict=True))
-        # Every end of a token; those that aren't tokens themselves have no rank.
-        self._ended = {token[i:]: None for token in self._ranks for i in range(1, len(token))} | self._ranks
         self._edges: dict[int, tuple[list, list] | None] = {}
         self._forget()
 
+    @cached_property
+    def _ended(self) -> dict[bytes, int | None]:
+        """Every end of a token; those that aren't tokens themselves have no rank."""
+        return {token[i:]: None for token in self._ranks for i in range(1, len(token))} | self._ranks
+
     def _forget(self) -> None:
         self._known: dict[str, bytes] = {}
         self._pairs: dict[tuple[int, int], bool] = {}
