@@ -11,16 +11,16 @@ from casepanel.operators.panel import LOCATION
 
 
 def location_coordinates(kept: DataFrame) -> DataFrame:
-    """One pair of coordinates per location: the smallest that a kept line reports in full.
+    """One pair of coordinates per location: the smallest that a kept line reports in full, else null.
 
     Lines are reduced to distinct pairs first, so a location with most of the lines arrives small.
     """
-    pairs = kept.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    whole = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     return (
-        pairs.select(*LOCATION, "latitude", "longitude")
+        kept.select(*LOCATION, F.when(whole, F.struct("latitude", "longitude")).alias("pair"))
         .distinct()
         .groupBy(*LOCATION)
-        .agg(F.min(F.struct("latitude", "longitude")).alias("at"))
+        .agg(F.min("pair").alias("at"))
         .select(*LOCATION, "at.latitude", "at.longitude")
     )
 
@@ -40,12 +40,15 @@ def _decimal_text(value: Column) -> Column:
 
 
 def dashboard_feed(deltas: DataFrame, coordinates: DataFrame, populations: DataFrame) -> DataFrame:
-    """The panel in the feed's columns, every field as text and missing values as empty text."""
+    """The panel in the feed's columns, every field as text and missing values as empty text.
+
+    Populations join the few places first, so the panel is joined once, by location, which it is dealt by.
+    """
 
     def text(value: Column) -> Column:
         return F.coalesce(value.cast("string"), F.lit(""))
 
-    placed = deltas.join(coordinates, LOCATION, "left").join(populations, "country", "left")
+    placed = deltas.join(coordinates.join(populations, "country", "left"), LOCATION, "left")
     return placed.select(
         F.date_format("recordDate", "yyyy-MM-dd").alias("date"),
         F.col("country").alias("country_or_region"),
