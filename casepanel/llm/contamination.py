@@ -22,13 +22,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casepanel.llm.hash_filters import hash_filter, may_have
 from casepanel.llm.tables import saved
 from casepanel.llm.words import PLAIN, hash_words, mix, runs, small_batches
 
 #: Walks, keys of each, and places of a key: 96 chances with 3 places each.
 WALKS, KEYS, PLACES = 12, 8, 3
-#: Bits of each of the two filters that windows pass before they leave their task.
-_BITS = 22
+#: Windows embedded at once.
 _WINDOWS = 2048
 
 
@@ -101,14 +101,6 @@ def window_keys(windows: np.ndarray) -> np.ndarray:
     return keys.reshape(count, -1)
 
 
-def _flags(words: list[int]) -> np.ndarray:
-    return np.unpackbits(np.array(words, dtype=np.int64).view(np.uint8), bitorder="little").astype(bool)
-
-
-def _bit(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - _BITS)).astype(np.int64)
-
-
 def _of_length(grams: np.ndarray, length: int) -> np.ndarray:
     """Word runs told apart by the length of the item that they are in."""
     return mix(grams + np.uint64(length << 8))
@@ -131,22 +123,10 @@ def _items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _filter_words(items: DataFrame, column: str) -> list[int]:
-    """A bit for each hash in an array column, as 65,536 words; a crowded filter passes more windows."""
-    bit = F.shiftrightunsigned("hash", 64 - _BITS)
-    marks = items.select(F.explode(column).alias("hash")).select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).cast("int").alias("word"))
-    rows = marks.agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("bit").bitwiseAND(F.lit(63)).cast("int"))).alias("bits")).collect()
-    words = [0] * (1 << (_BITS - 6))
-    for row in rows:
-        words[row["word"]] = row["bits"]
-    return words
-
-
 def _windows(
-    batches: Iterator[pa.RecordBatch], limits: list[Limits], known_runs: list[int], known_keys: list[int]
+    batches: Iterator[pa.RecordBatch], limits: list[Limits], known_runs: np.ndarray, known_keys: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     """Windows that may hold an item, with the words around them and the keys some item may have."""
-    run_flags, key_flags = _flags(known_runs), _flags(known_keys)
     schema = pa.schema([("id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("around", pa.list_(pa.int64())), ("keys", pa.list_(pa.int64()))])
     for batch in small_batches(batches):
         words = hash_words(batch.column("text"), PLAIN)
@@ -154,12 +134,12 @@ def _windows(
         shared = {}
         for q in {limit.run for limit in limits}:
             grams = runs(words.hashes, q) + np.uint64(q)
-            places = np.flatnonzero(run_flags[_bit(grams)])
+            places = np.flatnonzero(may_have(known_runs, grams))
             shared[q] = places, grams[places]
         rows = []
         for limit in limits:
             places, grams = shared[limit.run]
-            starts = limit.starts(places[run_flags[_bit(_of_length(grams, limit.length))]])
+            starts = limit.starts(places[may_have(known_runs, _of_length(grams, limit.length))])
             owner = np.searchsorted(words.bounds, starts, side="right") - 1
             inside = starts + limit.length <= words.bounds[owner + 1] + limit.edits
             starts, owner = starts[inside], owner[inside]
@@ -169,7 +149,7 @@ def _windows(
                 ends = words.bounds[of + 1]
                 texts = np.where(places < ends[:, None], words.hashes[np.minimum(places, len(words.hashes) - 1)], np.uint64(0))
                 keys = window_keys(texts)
-                hits = key_flags[_bit(keys)]
+                hits = may_have(known_keys, keys)
                 for row in np.flatnonzero(hits.any(axis=1)):
                     low = max(int(words.bounds[of[row]]), int(at[row]) - limit.edits)
                     high = min(int(ends[row]), int(at[row]) + limit.length + limit.edits)
@@ -234,7 +214,7 @@ def find_leaks(
     windows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).where("id is not null").mapInArrow(
         partial(
             _windows, limits=[Limits.of(n, percent) for n in lengths],
-            known_runs=_filter_words(items, "runs"), known_keys=_filter_words(items, "keys"),
+            known_runs=hash_filter(items, "runs"), known_keys=hash_filter(items, "keys"),
         ),
         "id bigint, start bigint, length bigint, around array<bigint>, keys array<bigint>",
     )

@@ -170,15 +170,19 @@ def _blocks(members: DataFrame, name: str) -> DataFrame:
 
 
 def _links(distinct: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Enough links between the ids of ``distinct`` to connect all that are connected."""
+    """Enough links between the ids of ``distinct`` to connect all that are connected.
+
+    What is found out about each bucket is written before the bucket's members are joined to it, so that Spark can
+    split a bucket that many documents share.
+    """
     rows = distinct.select("id", "n_shingles", F.explode("bands").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.count("*").alias("members"), F.sum("n_shingles").alias("shingles")).where("members > 1")
-    members = saved(rows.drop("n_shingles").join(shared, "bucket"), "buckets")
+    members = saved(rows.drop("n_shingles").join(saved(shared, "shared"), "bucket"), "buckets")
 
     # The most central document is the one that shares the largest buckets.
     central = members.groupBy("id").agg((-F.sum("members")).alias("rank"))
     hubs = members.join(central, "id").groupBy("bucket").agg(F.min(F.struct("rank", "id"))["id"].alias("b"))
-    spokes = members.join(hubs, "bucket").where("id != b").select(F.col("id").alias("a"), "b").distinct()
+    spokes = members.join(saved(hubs, "hubs"), "bucket").where("id != b").select(F.col("id").alias("a"), "b").distinct()
     signed = lambda name: distinct.select(F.col("id").alias(name), F.col("signature").alias(f"sign_{name}"))
     near = spokes.join(signed("a"), "a").join(signed("b"), "b").mapInArrow(_alike, "a bigint, b bigint")
     first = saved(_confirmed(near, docs, size, percent), "links")
@@ -190,7 +194,7 @@ def _links(distinct: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
         F.count("*").alias("parts"), F.max_by("root", F.struct("n", "root")).alias("largest")
     )
     divided = saved(
-        placed.join(parts.where("parts > 1"), "bucket").select(
+        placed.join(saved(parts.where("parts > 1"), "parts"), "bucket").select(
             "id", "bucket", "root", "largest", F.ceil(F.greatest(F.col("shingles") / _SHINGLES, F.col("members") / _MEMBERS)).alias("blocks")
         ),
         "divided",

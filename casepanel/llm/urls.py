@@ -1,7 +1,7 @@
 """Judging URLs by rules on hosts and paths and by a list of single URLs.
 
 A list of many million entries is too large to send to every task, and most URLs are not on it.
-So a blocked Bloom filter of the listed keys, whose size is fixed, first passes the few URLs
+So a blocked Bloom filter of the listed keys, a few bytes for each, first passes the few URLs
 that may be listed; an exact join on the keys then removes its false positives.
 """
 
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casepanel.llm import bloom
+from casepanel.llm.tables import saved
 
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 #: Query parameters that name where a visitor came from, not what the page shows.
@@ -75,8 +76,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, listed: DataFrame, id_col: st
     # One number for each length that a rule's path has.
     lengths = sorted(r[0] for r in rules.select("path_length").distinct().collect()) or [0]
     single = listed.select(F.concat(F.lit("url "), canonical(F.col("url"))).alias("key")).where(F.col("key") != "url ").distinct()
-    entries = rules.select("key", "rule", "said").distinct().unionByName(
-        single.select("key", F.lit(None).cast("string").alias("rule"), F.lit("block").alias("said"))
+    entries = saved(
+        rules.select("key", "rule", "said").distinct().unionByName(
+            single.select("key", F.lit(None).cast("string").alias("rule"), F.lit("block").alias("said"))
+        ),
+        "entries",
     )
     found = pages.select(F.col(id_col), F.col(url_col).alias("__url"))
     names = found.select("__url").where(F.col("__url").contains("://")).distinct()
