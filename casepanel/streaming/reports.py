@@ -46,6 +46,8 @@ LINE_SCHEMA = T.StructType(
 )
 
 SUM_KEY = ["state", "country", "recordDate"]
+# Stored sums lie in a folder for each report date, so that a batch reads only the dates that it needs.
+SUM_SCHEMA = "state string, country string, confirmed bigint, deaths bigint, recovered bigint, lines bigint, epoch bigint, recordDate date"
 
 
 def read_report_stream(
@@ -81,9 +83,14 @@ def daily_sums(lines: DataFrame) -> DataFrame:
     return panel.sum_by_location_day(cleanse.clean_reports(classified))
 
 
+def _write_sums(sums: DataFrame, path: str) -> None:
+    """One file for each report date; a date has one row for a location at most."""
+    sums.repartition("recordDate").write.mode("overwrite").partitionBy("recordDate").parquet(path)
+
+
 def _epoch_writer(out: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out.rstrip('/')}/epoch={epoch_id}")
+        _write_sums(batch, f"{out.rstrip('/')}/epoch={epoch_id}")
 
     return write
 
@@ -164,17 +171,17 @@ def _deltas_writer(out: str):
             values.join(known, values.columns, "left_anti").write.mode("overwrite").parquet(f"{path}/epoch={epoch_id}")
             return known, spark.read.parquet(f"{path}/epoch={epoch_id}")
 
-        batch.write.mode("overwrite").parquet(f"{base}/sums/epoch={epoch_id}")
-        changed = spark.read.parquet(f"{base}/sums/epoch={epoch_id}")
+        _write_sums(batch, f"{base}/sums/epoch={epoch_id}")
+        changed = spark.read.schema(SUM_SCHEMA).parquet(f"{base}/sums/epoch={epoch_id}").select(*SUM_KEY, *panel.COUNTS, "lines")
         touched = changed.select(*panel.LOCATION).distinct()
         known, arrived = first_seen("locations", touched)
         old_dates, new_dates = (panel.report_dates(d) for d in first_seen("panel_dates", changed.select("recordDate").distinct()))
         dates = sorted({*old_dates, *new_dates})
 
-        sums = current_rows(spark, f"{base}/sums", SUM_KEY).select(*SUM_KEY, *panel.COUNTS, "lines")
-        # New locations have a row on every date, touched ones change where they reported, and
-        # all others only have new dates to add.
-        rows = panel.panel_rows(sums.join(arrived, panel.LOCATION, "left_semi"), dates)
+        sums = current_sums(spark, base)
+        # New locations have a row on every date and no earlier sums, touched ones change where they
+        # reported, and all others only have new dates to add.
+        rows = panel.panel_rows(changed.join(arrived, panel.LOCATION, "left_semi"), dates)
         parts = [
             (known.join(touched, panel.LOCATION, "left_semi"), set(panel.report_dates(changed))),
             (known.join(touched, panel.LOCATION, "left_anti"), set(new_dates)),
@@ -226,14 +233,18 @@ def _latest_base(spark: SparkSession, compacted: str) -> int | None:
     return row[0] if row else None
 
 
-def current_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+def _versions(spark: SparkSession, path: str, schema: str | None) -> DataFrame:
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+
+
+def current_rows(spark: SparkSession, path: str, keys: list[str], schema: str | None = None) -> DataFrame:
     """The current contents of an epoch-versioned output: per key, the latest epoch's row.
 
     When :func:`compact` has folded the epochs up to some batch into a base table, only
     that base and the later epoch folders are read (the older ones are pruned by their
     partition value).
     """
-    versions = spark.read.parquet(path)
+    versions = _versions(spark, path, schema)
     base_upto = _latest_base(spark, f"{path}_compacted")
     if base_upto is not None:
         base = (
@@ -247,7 +258,7 @@ def current_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     return latest.select(*keys, *[F.col(f"row.{c}").alias(c) for c in values])
 
 
-def compact(spark: SparkSession, path: str, keys: list[str]) -> int | None:
+def compact(spark: SparkSession, path: str, keys: list[str], schema: str | None = None) -> int | None:
     """Fold every epoch written so far under ``path`` into one base table
     ``<path>_compacted/upto=<last epoch>``; returns that epoch (None if nothing was written).
 
@@ -260,7 +271,7 @@ def compact(spark: SparkSession, path: str, keys: list[str]) -> int | None:
         return None
     if last is None or last == _latest_base(spark, f"{path}_compacted"):
         return last
-    snapshot = spark.read.parquet(path).where(F.col("epoch") <= last)
+    snapshot = _versions(spark, path, schema).where(F.col("epoch") <= last)
     values = [c for c in snapshot.columns if c not in keys and c != "epoch"]
     base_upto = _latest_base(spark, f"{path}_compacted")
     if base_upto is not None:
@@ -271,15 +282,17 @@ def compact(spark: SparkSession, path: str, keys: list[str]) -> int | None:
             base.select(*snapshot.columns)
         )
     folded = snapshot.groupBy(*keys).agg(F.max_by(F.struct(*values), "epoch").alias("row"))
-    folded.select(*keys, *[F.col(f"row.{c}").alias(c) for c in values]).write.parquet(
-        f"{path}_compacted/upto={last}"
-    )
+    rows, target = folded.select(*keys, *[F.col(f"row.{c}").alias(c) for c in values]), f"{path}_compacted/upto={last}"
+    if schema == SUM_SCHEMA:
+        _write_sums(rows, target)
+    else:
+        rows.write.parquet(target)
     return last
 
 
 def compact_sums(spark: SparkSession, out: str) -> int | None:
     """Compact the sums written by :func:`start_daily_sums`."""
-    return compact(spark, f"{out.rstrip('/')}/sums", SUM_KEY)
+    return compact(spark, f"{out.rstrip('/')}/sums", SUM_KEY, SUM_SCHEMA)
 
 
 def compact_deltas(spark: SparkSession, out: str) -> int | None:
@@ -290,7 +303,7 @@ def compact_deltas(spark: SparkSession, out: str) -> int | None:
 
 def current_sums(spark: SparkSession, out: str) -> DataFrame:
     """Current per-location, per-date sums maintained by :func:`start_daily_sums`."""
-    return current_rows(spark, f"{out.rstrip('/')}/sums", SUM_KEY).select(
+    return current_rows(spark, f"{out.rstrip('/')}/sums", SUM_KEY, SUM_SCHEMA).select(
         *SUM_KEY, *panel.COUNTS, "lines"
     )
 

@@ -4,6 +4,7 @@ is stopped and started again between waves; the end result equals the batch resu
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from casepanel.operators import cleanse, panel
 from casepanel.streaming import reports as streams
@@ -87,6 +88,22 @@ def test_a_new_date_writes_a_row_for_each_location(spark, scratch):
     assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
 
 
+def test_a_batch_reads_only_the_dates_that_it_needs(spark, scratch):
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    for day in (1, 2, 3, 4):
+        if day == 4:
+            # The sums of the first two days are made unreadable for the test.
+            for file in Path(out, "sums").glob("epoch=*/recordDate=2020-03-0[12]/*.parquet"):
+                Path(file.parent, f".{file.name}.crc").unlink()
+                file.write_text("not a table")
+        rows = [line(f"r/03-{day:02d}-2020.csv", place, "US", 10 * day) for place in ("Ohio", "Iowa")]
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(f"{landing}/all")
+        for q in streams.start_daily_deltas(spark, f"{landing}/*", out, ckpt):
+            q.awaitTermination()
+    last = streams.current_deltas(spark, out).where("recordDate = '2020-03-04'").collect()
+    assert [(r["confirmed"], r["newConfirmed"]) for r in last] == [(40, 10)] * 2
+
+
 def test_lateness_bound_finalizes_and_tells_late_files(spark, scratch):
     landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
     days = [dt.date(2020, 3, d) for d in range(1, 11)]
