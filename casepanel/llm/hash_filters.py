@@ -31,11 +31,18 @@ def may_have(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which of the hashes may be in the filter; those that are in it always are among them."""
     last = 64 * len(words) - 1
     flat = hashes.ravel()
-    left = np.arange(len(flat))
-    for i in range(_PROBES):
-        own = flat[left]
-        place = ((own >> np.uint64(64 - last.bit_length())) + np.uint64(i) * (own & np.uint64(_STEP) | np.uint64(1))) & np.uint64(last)
-        left = left[(words[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)]
+
+    def marked(place: np.ndarray) -> np.ndarray:
+        place &= np.uint64(last)
+        return np.flatnonzero(words[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1))
+
+    place = flat >> np.uint64(64 - last.bit_length())
+    left = marked(place)
+    place, step = place[left], flat[left] & np.uint64(_STEP) | np.uint64(1)
+    for _ in range(1, _PROBES):
+        place = place + step
+        hits = marked(place)
+        left, place, step = left[hits], place[hits], step[hits]
     found = np.zeros(len(flat), dtype=bool)
     found[left] = True
     return found.reshape(hashes.shape)
