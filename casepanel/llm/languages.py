@@ -44,9 +44,10 @@ def ngrams(text: str, letters: np.ndarray) -> np.ndarray:
 
 
 def _ranked(grams: np.ndarray, most: int) -> np.ndarray:
-    """The most frequent values, in order; equally frequent ones by value."""
+    """The most frequent values, in order; equally frequent ones in the order of the profiles, which Spark
+    sorts as signed numbers."""
     values, counts = np.unique(grams, return_counts=True)
-    return values[np.lexsort((values, -counts))[:most]]
+    return values[np.lexsort((values.view(np.int64), -counts))[:most]]
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -78,9 +78,9 @@ def _tilts(by_class: DataFrame, targets: DataFrame, cap: int) -> DataFrame:
     to hold the root is replaced by its middle. At first that reaches from where even the shortest
     documents have no higher rate than the target asks for to where they have the highest.
     """
-    sums = by_class.groupBy(F.col("source").alias("__of")).agg(
-        F.collect_list(F.struct(_reach(F.col("length_class")).alias("x"), F.col("words").cast("double").alias("words"))).alias("classes")
-    )
+    classes = F.collect_list(F.struct(_reach(F.col("length_class")).alias("x"), F.col("words").cast("double").alias("words")))
+    # In order, so that a new run adds the same numbers in the same way.
+    sums = by_class.groupBy(F.col("source").alias("__of")).agg(F.array_sort(classes).alias("classes"))
 
     def step(s: Column, _: Column) -> Column:
         total = F.aggregate(

@@ -274,6 +274,7 @@ def test_quality_counts_and_junk(spark):
             places[tuple(words[at : at + 8])].append(at)
         repeated = {at + k for found in places.values() if len(found) > 1 for at in found for k in range(8)}
         assert (measured[i]["n_words"], measured[i]["n_repeat_words"]) == (len(words), len(repeated))
+        assert (measured[i]["word_chars"], measured[i]["n_symbols"]) == (sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)))
         assert measured[i]["n_dup_lines"] == (i < 100)
         assert measured[i]["kept"] == (i < 100)
 
