@@ -2,14 +2,16 @@
 
 Report files land in a folder (as CSV files named ``MM-dd-yyyy.csv``, or as parquet files
 of report lines that carry ``source_file``). Structured Streaming reads new files in
-micro-batches and keeps the per-location, per-date sums in its state store, checkpointed
-in the given folder, so a restart resumes exactly after the last committed batch.
+micro-batches, with its progress checkpointed in the given folder, so a restart resumes
+exactly after the last committed batch.
 
-Output is written idempotently: each micro-batch writes the rows it changed to
+Output is written idempotently: each micro-batch writes what it adds to
 ``<out>/epoch=<batch id>`` with overwrite, so a batch replayed after a failure rewrites
-the same folder instead of adding to it. The current table is, per key, the row of the
-latest epoch (:func:`current_rows`); :func:`compact` folds the epochs written so far into
-one base table so reads stay cheap. Late files simply update the sums of their date.
+the same folder instead of adding to it. An epoch of the sums holds those of its own lines,
+and the current sums are their totals (:func:`current_sums`), so no sums have to stay in
+memory between batches. An epoch of the panel holds whole rows, and the latest one counts.
+Compacting folds the epochs written so far into one base table so reads stay cheap. Late
+files simply add to the sums of their date.
 
 With a lateness bound (:func:`start_finalized_sums`), the stream instead uses a watermark on
 the report date: a date's sums are emitted once, when the watermark passes it, and lines of
@@ -19,6 +21,7 @@ files older than the bound are dropped from the running totals.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -77,10 +80,10 @@ def read_report_stream(
     raise ValueError(f"unsupported landing format {fmt!r}")
 
 
-def daily_sums(lines: DataFrame) -> DataFrame:
-    """Streaming sums per location and report date over kept lines, with line counts."""
-    classified = cleanse.classify_lines(lines)
-    return panel.sum_by_location_day(cleanse.clean_reports(classified))
+def _batch_sums(clean: DataFrame) -> DataFrame:
+    """Sums of one batch's lines per location and report date, without those of rejected lines, which
+    have no whole key."""
+    return panel.sum_by_location_day(clean).where(F.col("lines") > 0)
 
 
 def _write_sums(sums: DataFrame, path: str) -> None:
@@ -90,7 +93,7 @@ def _write_sums(sums: DataFrame, path: str) -> None:
 
 def _epoch_writer(out: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
-        _write_sums(batch, f"{out.rstrip('/')}/epoch={epoch_id}")
+        _write_sums(_batch_sums(batch), f"{out.rstrip('/')}/epoch={epoch_id}")
 
     return write
 
@@ -118,9 +121,8 @@ def start_daily_sums(
         return writer.trigger(availableNow=True) if available_now else writer
 
     sums_query = trigger(
-        daily_sums(lines)
-        .writeStream.outputMode("update")
-        .foreachBatch(_epoch_writer(f"{base}/sums"))
+        cleanse.clean_all(cleanse.classify_lines(lines))
+        .writeStream.foreachBatch(_epoch_writer(f"{base}/sums"))
         .option("checkpointLocation", f"{ckpt}/sums")
     ).start()
     return [sums_query, _start_quarantine(lines, base, ckpt, available_now)]
@@ -171,7 +173,7 @@ def _deltas_writer(out: str):
             values.join(known, values.columns, "left_anti").write.mode("overwrite").parquet(f"{path}/epoch={epoch_id}")
             return known, spark.read.parquet(f"{path}/epoch={epoch_id}")
 
-        _write_sums(batch, f"{base}/sums/epoch={epoch_id}")
+        _write_sums(_batch_sums(batch), f"{base}/sums/epoch={epoch_id}")
         changed = spark.read.schema(SUM_SCHEMA).parquet(f"{base}/sums/epoch={epoch_id}").select(*SUM_KEY, *panel.COUNTS, "lines")
         touched = changed.select(*panel.LOCATION).distinct()
         known, arrived = first_seen("locations", touched)
@@ -215,9 +217,8 @@ def start_daily_deltas(
     lines = read_report_stream(spark, landing, fmt, max_files_per_trigger)
     base, ckpt = out.rstrip("/"), checkpoint.rstrip("/")
     writer = (
-        daily_sums(lines)
-        .writeStream.outputMode("update")
-        .foreachBatch(_deltas_writer(base))
+        cleanse.clean_all(cleanse.classify_lines(lines))
+        .writeStream.foreachBatch(_deltas_writer(base))
         .option("checkpointLocation", f"{ckpt}/deltas")
     )
     if available_now:
@@ -233,32 +234,39 @@ def _latest_base(spark: SparkSession, compacted: str) -> int | None:
     return row[0] if row else None
 
 
-def _versions(spark: SparkSession, path: str, schema: str | None) -> DataFrame:
-    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+def _latest(versions: DataFrame) -> DataFrame:
+    """Per location and report date, the row of the latest epoch."""
+    values = [c for c in versions.columns if c not in SUM_KEY and c != "epoch"]
+    rows = versions.groupBy(*SUM_KEY).agg(F.max_by(F.struct(*values), "epoch").alias("row"))
+    return rows.select(*SUM_KEY, "row.*")
+
 
+def _total(versions: DataFrame) -> DataFrame:
+    """Per location and report date, the sums of all epochs."""
+    return _summed(versions, SUM_KEY)
 
-def current_rows(spark: SparkSession, path: str, keys: list[str], schema: str | None = None) -> DataFrame:
-    """The current contents of an epoch-versioned output: per key, the latest epoch's row.
 
-    When :func:`compact` has folded the epochs up to some batch into a base table, only
-    that base and the later epoch folders are read (the older ones are pruned by their
+def _versions(spark: SparkSession, path: str, schema: str | None) -> DataFrame:
+    """The rows of all epochs, those that were compacted as one epoch.
+
+    Only the base table and the later epoch folders are read (the older ones are pruned by their
     partition value).
     """
-    versions = _versions(spark, path, schema)
+    versions = (spark.read.schema(schema) if schema else spark.read).parquet(path)
     base_upto = _latest_base(spark, f"{path}_compacted")
-    if base_upto is not None:
-        base = (
-            spark.read.parquet(f"{path}_compacted/upto={base_upto}")
-            .withColumn("epoch", F.lit(base_upto).cast(versions.schema["epoch"].dataType))
-            .select(*versions.columns)
-        )
-        versions = versions.where(F.col("epoch") > base_upto).unionByName(base)
-    values = [c for c in versions.columns if c not in keys and c != "epoch"]
-    latest = versions.groupBy(*keys).agg(F.max_by(F.struct(*values), "epoch").alias("row"))
-    return latest.select(*keys, *[F.col(f"row.{c}").alias(c) for c in values])
+    if base_upto is None:
+        return versions
+    base = (
+        spark.read.parquet(f"{path}_compacted/upto={base_upto}")
+        .withColumn("epoch", F.lit(base_upto).cast(versions.schema["epoch"].dataType))
+        .select(*versions.columns)
+    )
+    return versions.where(F.col("epoch") > base_upto).unionByName(base)
 
 
-def compact(spark: SparkSession, path: str, keys: list[str], schema: str | None = None) -> int | None:
+def _compact(
+    spark: SparkSession, path: str, fold: Callable[[DataFrame], DataFrame], write: Callable[[DataFrame, str], None], schema: str | None = None
+) -> int | None:
     """Fold every epoch written so far under ``path`` into one base table
     ``<path>_compacted/upto=<last epoch>``; returns that epoch (None if nothing was written).
 
@@ -269,50 +277,31 @@ def compact(spark: SparkSession, path: str, keys: list[str], schema: str | None
         last = spark.read.parquet(path).select(F.max("epoch")).first()[0]
     except AnalysisException:
         return None
-    if last is None or last == _latest_base(spark, f"{path}_compacted"):
-        return last
-    snapshot = _versions(spark, path, schema).where(F.col("epoch") <= last)
-    values = [c for c in snapshot.columns if c not in keys and c != "epoch"]
-    base_upto = _latest_base(spark, f"{path}_compacted")
-    if base_upto is not None:
-        base = spark.read.parquet(f"{path}_compacted/upto={base_upto}").withColumn(
-            "epoch", F.lit(base_upto).cast(snapshot.schema["epoch"].dataType)
-        )
-        snapshot = snapshot.where(F.col("epoch") > base_upto).unionByName(
-            base.select(*snapshot.columns)
-        )
-    folded = snapshot.groupBy(*keys).agg(F.max_by(F.struct(*values), "epoch").alias("row"))
-    rows, target = folded.select(*keys, *[F.col(f"row.{c}").alias(c) for c in values]), f"{path}_compacted/upto={last}"
-    if schema == SUM_SCHEMA:
-        _write_sums(rows, target)
-    else:
-        rows.write.parquet(target)
+    if last is not None and last != _latest_base(spark, f"{path}_compacted"):
+        write(fold(_versions(spark, path, schema).where(F.col("epoch") <= last)), f"{path}_compacted/upto={last}")
     return last
 
 
 def compact_sums(spark: SparkSession, out: str) -> int | None:
     """Compact the sums written by :func:`start_daily_sums`."""
-    return compact(spark, f"{out.rstrip('/')}/sums", SUM_KEY, SUM_SCHEMA)
+    return _compact(spark, f"{out.rstrip('/')}/sums", _total, _write_sums, SUM_SCHEMA)
 
 
 def compact_deltas(spark: SparkSession, out: str) -> int | None:
     """Compact the panel and the sums written by :func:`start_daily_deltas`."""
     compact_sums(spark, out)
-    return compact(spark, f"{out.rstrip('/')}/deltas", SUM_KEY)
+    return _compact(spark, f"{out.rstrip('/')}/deltas", _latest, lambda rows, path: rows.write.parquet(path))
 
 
 def current_sums(spark: SparkSession, out: str) -> DataFrame:
     """Current per-location, per-date sums maintained by :func:`start_daily_sums`."""
-    return current_rows(spark, f"{out.rstrip('/')}/sums", SUM_KEY, SUM_SCHEMA).select(
-        *SUM_KEY, *panel.COUNTS, "lines"
-    )
+    return _total(_versions(spark, f"{out.rstrip('/')}/sums", SUM_SCHEMA))
 
 
 def current_deltas(spark: SparkSession, out: str) -> DataFrame:
     """The delta panel maintained by :func:`start_daily_deltas`."""
-    keys = ["state", "country", "recordDate"]
-    return current_rows(spark, f"{out.rstrip('/')}/deltas", keys).select(
-        *keys, *panel.COUNTS, "id", *panel.NEW.values()
+    return _latest(_versions(spark, f"{out.rstrip('/')}/deltas", None)).select(
+        *SUM_KEY, *panel.COUNTS, "id", *panel.NEW.values()
     )
 
 

@@ -46,6 +46,21 @@ def test_restarts_lose_and_repeat_nothing(spark, scratch):
     assert sorted(r.reason for r in quarantine.collect()) == ["bad_file_name", "bad_locality"]
 
 
+def test_sums_need_no_memory_between_batches(spark, scratch):
+    """Each epoch holds the sums of its own lines only, and no state is kept beside them."""
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    for k, confirmed in enumerate((1, 4)):
+        rows = [line("r/03-01-2020.csv", "Ohio", "US", confirmed)]
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{landing}/wave-{k}")
+        for start in (streams.start_daily_sums, streams.start_daily_deltas):
+            for q in start(spark, f"{landing}/*", f"{out}/{start.__name__}", f"{ckpt}/{start.__name__}"):
+                q.awaitTermination()
+    assert not list(Path(ckpt).glob("*/*/state"))
+    written = spark.read.parquet(f"{out}/start_daily_sums/sums").orderBy("epoch").collect()
+    assert [(r["epoch"], r["confirmed"], r["lines"]) for r in written] == [(0, 1, 1), (1, 4, 1)]
+    assert [r["confirmed"] for r in streams.current_deltas(spark, f"{out}/start_daily_deltas").collect()] == [5]
+
+
 def test_incremental_deltas_equal_batch(spark, scratch):
     landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
     for k, rows in enumerate(WAVES):
