@@ -237,8 +237,7 @@ def _latest_base(spark: SparkSession, compacted: str) -> int | None:
 def _latest(versions: DataFrame) -> DataFrame:
     """Per location and report date, the row of the latest epoch."""
     values = [c for c in versions.columns if c not in SUM_KEY and c != "epoch"]
-    rows = versions.groupBy(*SUM_KEY).agg(F.max_by(F.struct(*values), "epoch").alias("row"))
-    return rows.select(*SUM_KEY, "row.*")
+    return versions.groupBy(*SUM_KEY).agg(*[F.max_by(c, "epoch").alias(c) for c in values])
 
 
 def _total(versions: DataFrame) -> DataFrame:

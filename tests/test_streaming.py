@@ -58,7 +58,9 @@ def test_sums_need_no_memory_between_batches(spark, scratch):
     assert not list(Path(ckpt).glob("*/*/state"))
     written = spark.read.parquet(f"{out}/start_daily_sums/sums").orderBy("epoch").collect()
     assert [(r["epoch"], r["confirmed"], r["lines"]) for r in written] == [(0, 1, 1), (1, 4, 1)]
-    assert [r["confirmed"] for r in streams.current_deltas(spark, f"{out}/start_daily_deltas").collect()] == [5]
+    now = streams.current_deltas(spark, f"{out}/start_daily_deltas")
+    assert [r["confirmed"] for r in now.collect()] == [5]
+    assert "Sort" not in now._jdf.queryExecution().executedPlan().toString()
 
 
 def test_incremental_deltas_equal_batch(spark, scratch):
