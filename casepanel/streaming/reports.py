@@ -306,15 +306,8 @@ def current_deltas(spark: SparkSession, out: str) -> DataFrame:
 
 def latest_totals(sums: DataFrame) -> DataFrame:
     """Per location, its latest reported date and the sums on that date."""
-    latest = sums.groupBy("state", "country").agg(
-        F.max_by(F.struct("recordDate", *panel.COUNTS, "lines"), "recordDate").alias("row")
-    )
-    return latest.select(
-        "state",
-        "country",
-        F.col("row.recordDate").alias("last_date"),
-        *[F.col(f"row.{c}").alias(c) for c in [*panel.COUNTS, "lines"]],
-    )
+    values = [F.max_by(c, "recordDate").alias(c) for c in [*panel.COUNTS, "lines"]]
+    return sums.groupBy(*panel.LOCATION).agg(F.max("recordDate").alias("last_date"), *values)
 
 
 def _dated_lines(lines: DataFrame) -> DataFrame:

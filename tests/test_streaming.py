@@ -63,6 +63,16 @@ def test_sums_need_no_memory_between_batches(spark, scratch):
     assert "Sort" not in now._jdf.queryExecution().executedPlan().toString()
 
 
+def test_latest_totals_are_summed_without_sorting(spark):
+    sums = spark.createDataFrame(
+        [("Ohio", "US", dt.date(2020, 3, d), 10 * d, d, 0, 1) for d in (2, 3, 1)],
+        "state string, country string, recordDate date, confirmed bigint, deaths bigint, recovered bigint, lines bigint",
+    )
+    latest = streams.latest_totals(sums)
+    assert [tuple(r) for r in latest.collect()] == [("Ohio", "US", dt.date(2020, 3, 3), 30, 3, 0, 1)]
+    assert "Sort" not in latest._jdf.queryExecution().executedPlan().toString()
+
+
 def test_incremental_deltas_equal_batch(spark, scratch):
     landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
     for k, rows in enumerate(WAVES):
