@@ -32,8 +32,11 @@ def export_deltas_csv(
     return csv_export.read_exported_deltas(spark, path, keep_id=True)
 
 
-def scan_exported_deltas(spark: SparkSession, root: str, num_files: int = 4) -> DataFrame:
-    """Export the panel in several part files and read every part back, without ``id``."""
+def scan_exported_deltas(spark: SparkSession, root: str, num_files: int | None = None) -> DataFrame:
+    """Export the panel and read every part file back, without ``id``.
+
+    Every partition writes a part file of its own, unless ``num_files`` sets their number.
+    """
     out = work_dir(spark, "export")
     path = job.run(spark, "csv", root, out, num_files=num_files)
     return csv_export.read_exported_deltas(spark, path)

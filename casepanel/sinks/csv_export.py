@@ -82,15 +82,21 @@ def write_csv(frame: DataFrame, path: str, num_files: int | None = None) -> None
     out.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
 
 
+def _values_span_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a value in these CSV files has a line break: then a line has an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    return bool(spark.read.text(path).agg(F.bool_or(quotes % 2 == 1)).first()[0])
+
+
 def read_exported_deltas(spark: SparkSession, path: str, keep_id: bool = False) -> DataFrame:
     """Every exported row of all part files in ``path``, typed; ``id`` dropped unless asked.
 
     The export holds no nulls, so no text is read as null: an empty quoted value reads
-    back as the empty string it was.
+    back as the empty string it was. Large part files are read in pieces, unless names have line breaks.
     """
     df = (
         spark.read.schema(EXPORT_SCHEMA)
-        .options(**_CSV_OPTIONS)
+        .options(**_CSV_OPTIONS | {"multiLine": _values_span_lines(spark, path)})
         .option("nullValue", "\u0000")
         .csv(path)
     )

@@ -38,6 +38,18 @@ def test_csv_round_trip(spark, scratch):
     assert all(p.read_text().startswith("state,country,recordDate,totalConfirmed") for p in parts)
 
 
+def test_a_large_part_file_is_read_in_pieces(spark, scratch):
+    path, setting = f"{scratch}/out", "spark.sql.files.maxPartitionBytes"
+    csv_export.write_deltas_csv(spark.createDataFrame(ODD_ROWS[:3] * 1000, DELTA_SCHEMA), path, num_files=1)
+    spark.conf.set(setting, "20000")
+    try:
+        back = csv_export.read_exported_deltas(spark, path, keep_id=True)
+        assert back.rdd.getNumPartitions() > 5
+        assert {(r["id"], r["count"]) for r in back.groupBy("id").count().collect()} == {(11, 1000), (12, 1000), (13, 1000)}
+    finally:
+        spark.conf.unset(setting)
+
+
 def test_csv_overwrite_keeps_only_second_run(spark, scratch):
     path = f"{scratch}/out"
     csv_export.write_deltas_csv(spark.createDataFrame(ODD_ROWS, DELTA_SCHEMA), path)
