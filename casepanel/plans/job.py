@@ -62,7 +62,7 @@ def publish_index(
     write_quarantine(ctx, out_dir)
     docs = documents.shape_documents(ctx.deltas)
     bulk_path, index_path = f"{base}/bulk", f"{base}/index"
-    search_index.write_bulk_documents(docs, bulk_path)
+    search_index.write_bulk_documents(docs, bulk_path, "gzip")
     merged = documents.upsert_by_identity(previous_index, docs)
     search_index.write_index(merged.drop("origin"), index_path)
     return docs, bulk_path, index_path

@@ -27,9 +27,12 @@ def bulk_lines(documents: DataFrame) -> DataFrame:
     )
 
 
-def write_bulk_documents(documents: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with the documents as JSON lines, written in parallel."""
-    bulk_lines(documents).write.mode("overwrite").text(path)
+def write_bulk_documents(documents: DataFrame, path: str, compression: str | None = None) -> None:
+    """Overwrite ``path`` with the documents as JSON lines, written in parallel.
+
+    With ``compression`` (such as ``gzip``) the files take a fraction of the space.
+    """
+    bulk_lines(documents).write.mode("overwrite").text(path, compression=compression)
 
 
 def read_bulk_documents(spark: SparkSession, path: str) -> DataFrame:

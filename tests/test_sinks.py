@@ -68,6 +68,14 @@ def test_bulk_documents(spark, scratch):
     assert first["recordDate"] == "2020-03-02" and first["state"] == "Zürich 東京"
 
 
+def test_published_documents_are_compressed(spark, scratch):
+    schema = "source_file string, province_state string, country_region string, last_update string, confirmed int, deaths int, recovered int, latitude double, longitude double"
+    lines = spark.createDataFrame([("r/03-01-2020.csv", "Ohio", "US", None, 5, 1, 0, None, None)], schema)
+    job.run(spark, "es", None, scratch, lines=lines)
+    assert [p.suffix for p in Path(scratch, "bulk").glob("part-*")] == [".gz"]
+    assert [r["totalConfirmed"] for r in search_index.read_bulk_documents(spark, f"{scratch}/bulk").collect()] == [5]
+
+
 def test_upsert_replaces_same_identity_and_keeps_others(spark):
     fields = documents.DOCUMENT_FIELDS
     schema = "id int, recordDate date, state string, country string, totalConfirmed int, newConfirmed int, totalDeaths int, newDeaths int, totalRecovered int, newRecovered int"
