@@ -36,24 +36,28 @@ def country_populations(typed: DataFrame) -> DataFrame:
 
 def _decimal_text(value: Column) -> Column:
     """A number in plain decimals, without exponent or trailing zeros."""
-    return F.regexp_replace(F.format_string("%.20f", value), r"\.?0+$", "")
+    return F.when(value.isNotNull(), F.regexp_replace(F.format_string("%.20f", value), r"\.?0+$", ""))
 
 
 def dashboard_feed(deltas: DataFrame, coordinates: DataFrame, populations: DataFrame) -> DataFrame:
     """The panel in the feed's columns, every field as text and missing values as empty text.
 
     Populations join the few places first, so the panel is joined once, by location, which it is dealt by.
+    What is the same on all dates of a location is written as text there, once.
     """
 
     def text(value: Column) -> Column:
         return F.coalesce(value.cast("string"), F.lit(""))
 
-    placed = deltas.join(coordinates.join(populations, "country", "left"), LOCATION, "left")
+    places = coordinates.join(populations, "country", "left").select(
+        *LOCATION, *[_decimal_text(F.col(c)).alias(c) for c in ("latitude", "longitude")], F.col("population").cast("string").alias("population")
+    )
+    placed = deltas.join(places, LOCATION, "left")
     return placed.select(
-        F.date_format("recordDate", "yyyy-MM-dd").alias("date"),
+        text(F.col("recordDate")).alias("date"),
         F.col("country").alias("country_or_region"),
         F.when(F.col("state") == F.col("country"), F.lit("")).otherwise(F.col("state")).alias("province_or_state"),
-        *[F.when(F.col(c).isNull(), "").otherwise(_decimal_text(F.col(c))).alias(c) for c in ("latitude", "longitude")],
+        *[text(F.col(c)).alias(c) for c in ("latitude", "longitude")],
         text(F.col("newConfirmed")).alias("daily_new_cases"),
         text(F.col("confirmed")).alias("running_total_cases"),
         text(F.col("newDeaths")).alias("daily_new_deaths"),

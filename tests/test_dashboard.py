@@ -57,3 +57,16 @@ def test_trend_counts_calendar_days(spark):
     rows = dashboard.seven_day_trend(carried).orderBy("recordDate").collect()
     assert [(r["cases_7d"], r["previous_cases_7d"], r["deaths_7d"]) for r in rows] == [(7, 0, 1), (8, 0, 2), (-1, 7, 2), (12, 8, 2), (3, 14, 1)]
     assert rows[0]["avg_cases"] == 1.0 and rows[3]["avg_deaths"] == 2 / 7
+
+
+def test_coordinates_become_text_once_for_each_location(spark):
+    deltas = spark.range(2).selectExpr(
+        "'Ohio' AS state", "'US' AS country", "date_add(DATE'2020-03-01', int(id)) AS recordDate", "1 AS confirmed", "0 AS deaths", "1 AS newConfirmed", "0 AS newDeaths"
+    )
+    places = spark.range(1).selectExpr("'Ohio' AS state", "'US' AS country", "id + 0.5D AS latitude", "double(null) AS longitude")
+    made = dashboard.dashboard_feed(deltas, places, spark.range(1).selectExpr("'US' AS country", "id + 7 AS population"))
+    assert {(r["date"], r["latitude"], r["longitude"], r["country_population_2018"]) for r in made.collect()} == {
+        ("2020-03-01", "0.5", "", "7"), ("2020-03-02", "0.5", "", "7")
+    }
+    plan = made._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("format_string")
