@@ -97,14 +97,18 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
-    """Every document's tokens, and whether they are more than 4,096.
+    """Every document's tokens, whether they are more than 4,096, how many characters fit, and a digest of
+    the token counts of all its prefixes.
 
     ``tokenizers`` is the folder of the model file, by default what TOKENIZER_DIR names.
     """
     docs = _documents(spark, root)
     model = Path(tokenizers or os.environ["TOKENIZER_DIR"]) / "piece_bpe_32k.model"
-    counted = count_tokens(docs, model, TOKEN_LIMIT)
-    return counted.select(F.col("id").alias("doc_id"), "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"), "fits")
+    counted = count_tokens(docs, model, TOKEN_LIMIT, keep_steps=True)
+    return counted.select(
+        F.col("id").alias("doc_id"), "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"), "fits",
+        F.sha2("steps", 256).alias("steps_sha256"),
+    )
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

@@ -7,21 +7,21 @@ tokens never reach from one word into the next, and
 
     count(text up to i) = count(text up to the start of i's word) + count(that word up to i).
 
-The tokenizer only sees words, each once. The first term is kept for every word of a text. The second
-is filled in where it is asked for: in the one word where a budget ends, or in all words if the
-table is stored for every character, as differences of neighbouring counts in one signed byte each.
+The tokenizer only sees words, and each different word is worked out once. Its part of the table has an entry
+for every character: the last token of a beginning is the piece ending there that stays whole after the last
+token of what stands before it, and the count is one more than there. So nothing is encoded anew, even where a
+word is a whole text, as in scripts without spaces. Words that begin alike share the beginning of the table.
 
-A word can be a whole text, as in scripts without spaces, so inside it nothing is encoded anew either.
-The last token of a beginning is the piece ending there that stays whole after the last token of what
-stands before it, and the count is one more than there. Each character costs a look at a few pieces.
+The number of tokens of a text, the place where its budget ends and the table for every character, stored as
+differences of neighbouring counts in one signed byte each, are all read from these entries.
 """
 
 from __future__ import annotations
 
-import math
 import re
 from collections.abc import Iterator
-from functools import cached_property, partial
+from functools import lru_cache, partial
+from os.path import commonprefix
 from pathlib import Path
 
 import numpy as np
@@ -35,9 +35,9 @@ from casepanel.llm.words import small_batches, text_bytes
 #: How the vocabulary writes a space; in a text it means the same.
 _SPACE = "▁"
 _WORD = re.compile(" *[^ ]+| +")
-#: What a text ends with after a word; the model would take it for an empty text.
-_LONE_SPACE = {" ": 1}
-#: Characters of the words remembered at a time; with more the table starts anew.
+#: Stands for a last token that nothing joins: none, or a character that no piece has.
+_NONE = -1
+#: Characters of words, and pairs of tokens, that are remembered at a time; with more, memory starts anew.
 _MOST_KNOWN = 8_000_000
 #: Appended to a model file, this sets its field for a space before every text to false.
 _NO_PREFIX = b"\x1a\x02\x18\x00"
@@ -48,91 +48,96 @@ class PrefixCounter:
     normalisation."""
 
     def __init__(self, model: bytes) -> None:
-        self._model = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self._vocabulary = [self._model.id_to_piece(i) for i in range(self._model.vocab_size())]
+        self._bare = sentencepiece.SentencePieceProcessor(model_proto=model + _NO_PREFIX)
+        self._vocabulary = [self._bare.id_to_piece(i) for i in range(self._bare.vocab_size())]
         if any(_SPACE in piece.lstrip(_SPACE) for piece in self._vocabulary):
             raise ValueError("this vocabulary has tokens that reach across words")
         self._longest = max(map(len, self._vocabulary))
-        self._bare = sentencepiece.SentencePieceProcessor(model_proto=model + _NO_PREFIX)
+        alone = self._bare.encode(self._vocabulary, num_threads=1)
+        #: The pieces that are one token when they stand alone.
+        self._pieces = {piece: i for i, piece in enumerate(self._vocabulary) if alone[i] == [i]}
         self._forget()
 
     def _forget(self) -> None:
-        self._known = dict(_LONE_SPACE)
-        self._within: dict[str, np.ndarray] = {}
-        self._pairs: dict[tuple[str, str], bool] = {}
+        self._counts: dict[str, int] = {}
+        self._steps: dict[str, bytes] = {}
+        self._pairs: dict[tuple[int, int], bool] = {}
+        self._rare: dict[str, int] = {}
         self._held = 0
 
-    @cached_property
-    def _pieces(self) -> set[str]:
-        """The pieces that are one token when they stand alone."""
-        return {piece for piece, ids in zip(self._vocabulary, self._bare.encode(self._vocabulary, num_threads=1), strict=True) if len(ids) == 1}
-
-    def _stays(self, before: str, piece: str) -> bool:
-        """Whether a piece and the token before it are encoded as just these two."""
-        pair = (before, piece)
-        if pair not in self._pairs:
-            self._pairs[pair] = self._bare.encode(before + piece) == self._bare.encode(before) + self._bare.encode(piece)
-            self._held += len(before) + len(piece)
-        return self._pairs[pair]
-
-    def _count(self, words: list[str]) -> np.ndarray:
-        """Tokens of each word, which is given without its first space: the model adds that."""
-        return np.fromiter(map(len, self._model.encode(words, num_threads=1)), dtype=np.int64, count=len(words))
+    def _stay(self, left: int, right: int) -> bool:
+        """Whether two tokens side by side are encoded as just these two."""
+        return left == _NONE or self._bare.encode(self._vocabulary[left] + self._vocabulary[right]) == [left, right]
+
+    def _added(self, before: str, char: str) -> int:
+        """Tokens that a character adds which no piece has; ``before`` is one of its kind, or empty."""
+        if before + char not in self._rare:
+            self._rare[before + char] = len(self._bare.encode(before + char)) - len(self._bare.encode(before))
+        return self._rare[before + char]
+
+    def _extend(self, last: list[int], counts: list[int], word: str) -> None:
+        """Fills in the last token and the count of every beginning of ``word``; the lists hold those of its
+        first beginnings, from the empty one on."""
+        pieces, pairs = self._pieces, self._pairs
+        for end in range(len(last), len(word) + 1):
+            for start in range(end - 1, max(-1, end - 1 - self._longest), -1):
+                token = pieces.get(word[start:end])
+                if token is not None:
+                    pair = (last[start], token)
+                    stays = pairs.get(pair)
+                    if stays is None:
+                        pairs[pair] = stays = self._stay(*pair)
+                    if stays:
+                        last.append(token)
+                        counts.append(counts[start] + 1)
+                        break
+            else:
+                before = word[end - 2 : end - 1] if end > 1 and last[-1] == _NONE else ""
+                counts.append(counts[-1] + self._added(before, word[end - 1]))
+                last.append(_NONE)
+
+    def _learn(self, words: set[str]) -> None:
+        """Fills in the table for new words. In their order each shares a beginning with the one before."""
+        last, counts, steps, before = [_NONE], [0], bytearray(), ""
+        for word in sorted(words):
+            text = word.replace(" ", _SPACE)
+            shared = len(commonprefix((text, before)))
+            del last[shared + 1 :], counts[shared + 1 :], steps[shared:]
+            self._extend(last, counts, text)
+            steps.extend([(counts[i + 1] - counts[i]) & 0xFF for i in range(shared, len(text))])
+            self._counts[word], self._steps[word] = counts[-1], bytes(steps)
+            self._held += len(word)
+            before = text
 
     def words(self, texts: list[str]) -> list[tuple[list[str], np.ndarray]]:
         """The words of each text, spaces included, and how many tokens the text has up to the end of
-        each. The model puts a space before every text that isn't empty; the first word has it."""
+        each. The model puts a space before every text that isn't empty; the first word has it.
+
+        Their entries of the table stay until the next call.
+        """
         split = [_WORD.findall(" " + text.replace(_SPACE, " ")) if text else [] for text in texts]
-        if self._held > _MOST_KNOWN:
+        if self._held + len(self._pairs) + len(self._rare) > _MOST_KNOWN:
             self._forget()
-        new = list({word for words in split for word in words} - self._known.keys())
-        self._known.update(zip(new, self._count([word[1:] for word in new]).tolist(), strict=True))
-        self._held += sum(map(len, new))
-        counts = self._known.__getitem__
+        self._learn({word for words in split for word in words} - self._counts.keys())
+        counts = self._counts.__getitem__
         return [(words, np.cumsum(np.fromiter(map(counts, words), dtype=np.int64, count=len(words)))) for words in split]
 
-    def within(self, word: str, budget: float = math.inf) -> np.ndarray:
-        """Tokens of every beginning of a word, from its first character on.
-
-        The table ends early once no longer beginning can have ``budget`` tokens or fewer: each has one
-        token more than one of the ``_longest`` beginnings before it.
-        """
-        word = word.replace(" ", _SPACE)
-        last, counts, over = [""], [0], 0
-        for end in range(1, len(word) + 1):
-            for start in range(max(0, end - self._longest), end):
-                piece = word[start:end]
-                if piece in self._pieces and self._stays(last[start], piece):
-                    counts.append(counts[start] + 1)
-                    break
-            else:  # A character that no piece has; it is written in bytes.
-                before = last[-1]
-                counts.append(counts[-1] + len(self._bare.encode(before + piece)) - len(self._bare.encode(before)))
-            last.append(piece)
-            over = over + 1 if counts[-1] > budget else 0
-            if over == self._longest:
-                break
-        return np.array(counts[1:])
-
     def fits(self, words: list[str], counts: np.ndarray, budget: int) -> int:
         """How many characters of a text can stay for at most ``budget`` tokens."""
         whole = int(np.searchsorted(counts, budget, side="right"))
         length = sum(map(len, words[:whole]))
         if whole < len(words):
             left = budget - (int(counts[whole - 1]) if whole else 0)
-            length += int(np.flatnonzero(np.append(True, self.within(words[whole], left) <= left))[-1])
+            length += int(np.flatnonzero(prefix_counts(self._steps[words[whole]]) <= left)[-1])
         return max(0, length - 1)
 
     def steps(self, words: list[str]) -> bytes:
         """What every character of a text adds to the number of tokens before it, as int8."""
         if not words:
             return b""
-        for word in set(words) - self._within.keys():
-            self._within[word] = np.diff(self.within(word), prepend=0).astype(np.int8)
-            self._held += len(word)
-        own = np.concatenate([self._within[word] for word in words])
-        own[1] += own[0]
-        return own[1:].tobytes()
+        own = b"".join(map(self._steps.__getitem__, words))
+        # The first character comes with the space that the model puts before it.
+        return bytes([(own[0] + own[1]) & 0xFF]) + own[2:]
 
 
 def prefix_counts(steps: bytes) -> np.ndarray:
@@ -140,8 +145,14 @@ def prefix_counts(steps: bytes) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(np.frombuffer(steps, dtype=np.int8), dtype=np.int64)])
 
 
+@lru_cache(maxsize=1)
+def _counter(model: bytes) -> PrefixCounter:
+    """Kept by a Python worker from task to task, with the words that it knows."""
+    return PrefixCounter(model)
+
+
 def _table(batches: Iterator[pa.RecordBatch], model: bytes, budget: int, keep: bool) -> Iterator[pa.RecordBatch]:
-    counter = PrefixCounter(model)
+    counter = _counter(model)
     for batch in small_batches(batches):
         texts = batch.column("text").fill_null("").to_pylist()
         tables = counter.words(texts)

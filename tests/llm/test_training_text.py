@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
 from collections import defaultdict
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from casepanel.llm import contamination, languages, licenses, mixing, passages, quality, secrets, tokens, urls
+from casepanel.llm import contamination, jobs, languages, licenses, mixing, passages, quality, secrets, tokens, urls
 from casepanel.llm.components import connected_components
 from casepanel.llm.near_duplicates import near_duplicates
 
@@ -169,6 +171,19 @@ def test_every_prefix_has_its_own_token_count(text):
         assert counter.fits(words, counts, budget) == max(i for i, n in enumerate(expected) if n <= budget)
 
 
+def test_the_job_counts_the_tokens_of_every_prefix(spark, scratch):
+    texts = ["two words", "漢字 and  spaces\n", "", None, "𓀀😀x two wordsmiths"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    model = sentencepiece.SentencePieceProcessor(model_file=str(MODEL))
+    expected = {}
+    for i, text in enumerate(texts):
+        counts = [len(model.encode((text or "")[:n])) for n in range(len(text or "") + 1)]
+        steps = bytes((b - a) & 0xFF for a, b in pairwise(counts))
+        expected[i] = (counts[-1], hashlib.sha256(steps).hexdigest())
+    found = jobs.token_counts(spark, scratch, str(MODEL.parent)).collect()
+    assert {r["doc_id"]: (r["n_tokens"], r["steps_sha256"]) for r in found} == expected
+
+
 def test_a_long_text_without_spaces_is_not_encoded_over_and_over(monkeypatch):
     class Metered(sentencepiece.SentencePieceProcessor):
         seen = 0
