@@ -377,6 +377,10 @@ def late_sums(lines: DataFrame, out: str) -> DataFrame:
 
 
 def finalized_deltas(spark: SparkSession, out: str) -> DataFrame:
-    """The delta panel over the dates finalised so far."""
-    sums = _summed(spark.read.parquet(f"{out.rstrip('/')}/finalized"), SUM_KEY)
-    return panel.daily_deltas(panel.panel_rows(sums, panel.report_dates(sums)))
+    """The delta panel over the dates finalised so far.
+
+    The sums are shuffled once, by location, as the panel needs them.
+    """
+    final = spark.read.parquet(f"{out.rstrip('/')}/finalized")
+    sums = _summed(final.repartition(*panel.LOCATION), SUM_KEY)
+    return panel.daily_deltas(panel.panel_rows(sums, panel.report_dates(final)))
