@@ -50,6 +50,10 @@ _CSV_OPTIONS = {
 }
 
 
+#: Rows of a part file, unless the number of files is set. A file is read by one task if its names have line breaks.
+MOST_ROWS = 1_000_000
+
+
 def export_frame(deltas: DataFrame) -> DataFrame:
     """The delta panel renamed and ordered for export."""
     return deltas.select(
@@ -69,8 +73,8 @@ def export_frame(deltas: DataFrame) -> DataFrame:
 def write_deltas_csv(deltas: DataFrame, path: str, num_files: int | None = None) -> None:
     """Overwrite ``path`` with the delta panel as CSV part files, each with a header line.
 
-    By default each partition of the panel writes its own file, in parallel and without a final
-    shuffle. ``num_files`` sets the number of part files; with 1, for consumers of a single file, one
+    By default each partition of the panel writes its own files, of a million rows at most, in parallel and
+    without a final shuffle. ``num_files`` sets the number of part files; with 1, for consumers of a single file, one
     task writes the whole panel.
     """
     write_csv(export_frame(deltas), path, num_files)
@@ -79,7 +83,8 @@ def write_deltas_csv(deltas: DataFrame, path: str, num_files: int | None = None)
 def write_csv(frame: DataFrame, path: str, num_files: int | None = None) -> None:
     """Overwrite ``path`` with ``frame`` as CSV part files, each with a header line."""
     out = frame if num_files is None else frame.repartition(num_files)
-    out.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    most = MOST_ROWS if num_files is None else 0
+    out.write.mode("overwrite").options(**_CSV_OPTIONS, maxRecordsPerFile=most).csv(path)
 
 
 def _values_span_lines(spark: SparkSession, path: str) -> bool:

@@ -50,6 +50,15 @@ def test_a_large_part_file_is_read_in_pieces(spark, scratch):
         spark.conf.unset(setting)
 
 
+def test_part_files_stay_small_unless_their_number_is_set(spark, scratch, monkeypatch):
+    monkeypatch.setattr(csv_export, "MOST_ROWS", 10)
+    rows = spark.range(0, 95, 1, 2).selectExpr("id", "'two\nlines' AS name")
+    for number, most in ((None, 10), (1, 95)):
+        csv_export.write_csv(rows, f"{scratch}/{number}", number)
+        sizes = [path.read_text().count("two\nlines") for path in Path(f"{scratch}/{number}").glob("*.csv")]
+        assert (max(sizes), sum(sizes)) == (most, 95)
+
+
 def test_csv_overwrite_keeps_only_second_run(spark, scratch):
     path = f"{scratch}/out"
     csv_export.write_deltas_csv(spark.createDataFrame(ODD_ROWS, DELTA_SCHEMA), path)
