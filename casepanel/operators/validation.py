@@ -28,9 +28,14 @@ RAW_VALUES = [
 
 
 def duplicate_report_lines(lines: DataFrame) -> DataFrame:
-    """Lines that occur two or more times in the same file with all values equal."""
+    """Lines that occur two or more times in the same file with all values equal.
+
+    Few lines repeat, so they are spread by their values before they are counted: counting within each
+    part of the input first would hold all its lines in memory and leave out almost none.
+    """
     return (
-        lines.groupBy(*RAW_VALUES)
+        lines.select(*RAW_VALUES).repartition(*RAW_VALUES)
+        .groupBy(*RAW_VALUES)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )
