@@ -7,7 +7,7 @@ holding a large share of all lines reaches the exchange pre-summed from every ma
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casepanel.functions.dates import report_date_from_path
@@ -45,28 +45,35 @@ def _days_late(record_date: str, modified: str):
     return F.datediff(F.to_date(F.col(modified)), F.col(record_date)).cast("int")
 
 
+def _digest(*columns: str) -> Column:
+    """The first 128 bits of the SHA-256 digest of a row's values: equal where all of them are, nulls included."""
+    # Zero has two forms that are equal, and adding it leaves one.
+    values = [(F.col(c) + F.lit(0.0) if c in ("latitude", "longitude") else F.col(c)).cast("string").alias(c) for c in columns]
+    return F.unhex(F.substring(F.sha2(F.to_json(F.struct(*values)), 256), 1, 32))
+
+
 def report_file_inventory(classified: DataFrame) -> DataFrame:
     """One row per report file: layout, report date, line counts, repeated and rejected
     lines, resolved locations, last write time and how many days late it was written.
 
-    Lines are first collapsed to distinct rows per file (which also gives the repeats),
-    then summed per file.
+    Distinct lines are told apart by a digest of all their values, so only digests are shuffled for them.
+    All else is summed per file within each part of the input first.
     """
-    # Reason and location follow from a line's values, so as keys they split no group.
-    distinct_rows = classified.groupBy(*RAW_VALUES, "layout", "file_modified", "reason", "state", "country").agg(
-        F.count(F.lit(1)).alias("copies")
+    line = ["source_file", "line"]
+    different = (
+        classified.select("source_file", _digest(*RAW_VALUES[1:], "layout", "file_modified").alias("line"))
+        .repartition(*line).groupBy(*line).agg(F.lit(1).alias("one"))
+        .groupBy(F.col("source_file").alias("file")).agg(F.count("one").alias("different"))
     )
     kept = F.col("reason").isNull()
-    per_file = distinct_rows.groupBy("source_file").agg(
+    summed = classified.groupBy("source_file").agg(
         F.max((F.col("layout") == SIX).cast("int")).alias("short"),
-        F.sum("copies").alias("lines"),
-        (F.sum("copies") - F.count(F.lit(1))).alias("repeated_lines"),
-        F.coalesce(F.sum(F.when(~kept, F.col("copies"))), F.lit(0).cast("bigint")).alias(
-            "rejected_lines"
-        ),
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(~kept).alias("rejected_lines"),
         F.count_distinct(F.when(kept, F.struct("state", "country"))).alias("locations"),
         F.max("file_modified").alias("file_modified"),
     )
+    per_file = summed.join(different, F.col("source_file").eqNullSafe(F.col("file"))).withColumn("repeated_lines", F.col("lines") - F.col("different"))
     return per_file.withColumn(
         "recordDate", report_date_from_path(F.col("source_file"))
     ).select(
