@@ -46,7 +46,10 @@ def export_csv(ctx: ReportContext, out_dir: str, num_files: int | None = None) -
     """Write the panel as CSV to ``out_dir/deltas`` and the quarantine table beside it."""
     path = f"{out_dir.rstrip('/')}/deltas"
     write_quarantine(ctx, out_dir)
-    csv_export.write_deltas_csv(ctx.deltas, path, num_files)
+    if num_files == 1:
+        csv_export.write_deltas_csv(ctx.unpacked_deltas, path, num_files, shuffle=False)
+    else:
+        csv_export.write_deltas_csv(ctx.deltas, path, num_files)
     return path
 
 

@@ -70,19 +70,25 @@ def export_frame(deltas: DataFrame) -> DataFrame:
     )
 
 
-def write_deltas_csv(deltas: DataFrame, path: str, num_files: int | None = None) -> None:
+def write_deltas_csv(deltas: DataFrame, path: str, num_files: int | None = None, shuffle: bool = True) -> None:
     """Overwrite ``path`` with the delta panel as CSV part files, each with a header line.
 
     By default each partition of the panel writes its own files, of a million rows at most, in parallel and
     without a final shuffle. ``num_files`` sets the number of part files; with 1, for consumers of a single file, one
-    task writes the whole panel.
+    task writes the whole panel. Without ``shuffle`` the tasks that write a set number of files also make the rows.
     """
-    write_csv(export_frame(deltas), path, num_files)
+    write_csv(export_frame(deltas), path, num_files, shuffle)
 
 
-def write_csv(frame: DataFrame, path: str, num_files: int | None = None) -> None:
-    """Overwrite ``path`` with ``frame`` as CSV part files, each with a header line."""
-    out = frame if num_files is None else frame.repartition(num_files)
+def write_csv(frame: DataFrame, path: str, num_files: int | None = None, shuffle: bool = True) -> None:
+    """Overwrite ``path`` with ``frame`` as CSV part files, each with a header line.
+
+    Without ``shuffle``, partitions of the frame are merged into ``num_files`` at most.
+    """
+    if num_files is None:
+        out = frame
+    else:
+        out = frame.repartition(num_files) if shuffle else frame.coalesce(num_files)
     most = MOST_ROWS if num_files is None else 0
     out.write.mode("overwrite").options(**_CSV_OPTIONS, maxRecordsPerFile=most).csv(path)
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from casepanel.plans import publishing, reports
+from casepanel.plans import job, publishing, reports
 from casepanel.sources.census import CENSUS_SCHEMA, read_census_csv
 
 
@@ -24,6 +25,14 @@ def test_the_export_is_one_file_unless_asked_otherwise(spark, small_tables):
     assert len(publishing.export_deltas_csv(spark, small_tables, num_files=3).inputFiles()) == 3
 
 
+def test_the_panel_is_not_shuffled_into_one_file(spark, small_tables, scratch, monkeypatch):
+    written = []
+    monkeypatch.setattr(DataFrameWriter, "csv", lambda writer, path: written.append(writer._df))
+    job.run(spark, "csv", small_tables, scratch, num_files=1)
+    assert written[0].rdd.getNumPartitions() == 1
+    assert "Exchange" not in written[0]._jdf.queryExecution().executedPlan().toString()
+
+
 def test_sums_come_from_one_aggregation_of_the_tables(spark, small_tables):
     plan = reports.sum_by_location_day(spark, small_tables)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and plan.count("FileScan") == 2

@@ -115,6 +115,12 @@ def test_panel_properties(spark, small_tables):
     assert dense.exceptAll(sparse).count() == 0
 
 
+def test_packed_totals_give_the_same_panel(spark, small_tables):
+    ctx = ReportContext(spark, small_tables)
+    assert ctx.unpacked_deltas.columns == ctx.deltas.columns
+    assert ctx.unpacked_deltas.exceptAll(ctx.deltas).count() == 0 and ctx.deltas.exceptAll(ctx.unpacked_deltas).count() == 0
+
+
 def test_input_order_does_not_matter(spark, small_tables):
     ctx = ReportContext(spark, small_tables)
     shuffled = ctx.lines.repartition(7, F.rand(seed=3))
